@@ -12,8 +12,6 @@ NFKD, RE2 for the pattern); lower-casing stays in the JVM.  The rule is not
 idempotent: ``'™'`` becomes ``'TM'``, which a second pass would lower-case.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
