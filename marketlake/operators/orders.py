@@ -234,3 +234,19 @@ def late_vs_estimate(clean_orders: DataFrame, dim_customers: DataFrame) -> DataF
         F.avg(elapsed_days(purchased, delivered)).cast("double").alias("average_delivery_time"),
         M.ratio(F.count_if(both & (delivered > estimated)), F.count_if(both)).alias("late_rate"),
     )
+
+
+def fold_new_versions(state: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Fold cleaned rows not seen before into merged order state.
+
+    ``state`` has order_id, best and versions (as ``merge_order_versions``
+    returns); ``new_rows`` holds only rows absent from earlier batches.  The
+    maximum and the count are both associative, so folding batches in any
+    order or grouping gives the state of merging all rows at once.
+    """
+    fresh = merge_order_versions(new_rows)
+    return (
+        state.unionByName(fresh)
+        .groupBy("order_id")
+        .agg(F.max("best").alias("best"), F.sum("versions").cast("long").alias("versions"))
+    )

@@ -16,37 +16,13 @@ from pyspark.sql import functions as F
 from marketlake.operators import cleaning, orders, reports, star
 from marketlake.plans import gold as gold_plan
 from marketlake.plans import silver as silver_plan
-from marketlake.sources.tables import job_folder, read_table
-
-
-# ----------------------------------------------------------------- inputs
-
-
-def _raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_table(spark, root, table)
-
-
-def _clean(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return cleaning.clean_table(_raw(spark, root, table))
-
-
-def _dim(spark: SparkSession, root: str, name: str) -> DataFrame:
-    from marketlake.schemas import DIM_SOURCES
-
-    return star.dimension(_clean(spark, root, DIM_SOURCES[name]), name)
-
-
-def _fact(spark: SparkSession, root: str) -> DataFrame:
-    dims = {n: _dim(spark, root, n) for n in silver_plan.FACT_DIMS}
-    return star.fact_order_details(_clean(spark, root, "order_items"), dims)
-
-
-def _gold_fact(spark: SparkSession, root: str) -> DataFrame:
-    return reports.gold_fact(_fact(spark, root))
-
-
-def _current_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders.latest_order_status(_clean(spark, root, "order_headers"))
+from marketlake.plans.inputs import clean as _clean
+from marketlake.plans.inputs import current_orders as _current_orders
+from marketlake.plans.inputs import dim as _dim
+from marketlake.plans.inputs import fact as _fact
+from marketlake.plans.inputs import gold_fact as _gold_fact
+from marketlake.plans.inputs import raw as _raw
+from marketlake.sources.tables import job_folder
 
 
 # ---------------------------------------------------------------- cleaning
