@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, orders, reports, star
 from marketlake.plans import gold as gold_plan
+from marketlake.plans import landing as landing_plan
 from marketlake.plans import silver as silver_plan
 from marketlake.plans.inputs import clean as _clean
 from marketlake.plans.inputs import current_orders as _current_orders
@@ -22,6 +23,8 @@ from marketlake.plans.inputs import dim as _dim
 from marketlake.plans.inputs import fact as _fact
 from marketlake.plans.inputs import gold_fact as _gold_fact
 from marketlake.plans.inputs import raw as _raw
+from marketlake.schemas import LANDED_CSV_TABLES
+from marketlake.sources import archives, landed_csv
 from marketlake.sources.tables import job_folder
 
 
@@ -241,4 +244,65 @@ def sales_refresh(spark: SparkSession, root: str) -> DataFrame:
     return gold_plan.sales_refresh(spark, root, f"{out}/silver", f"{out}/gold")
 
 
+# ---------------------------------------------------------------- landing
+
+
+def archive_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV member of every landed ZIP archive, decompressed."""
+    return archives.extract_members(_raw(spark, root, "landing_archives"))
+
+
+def _landed(spark: SparkSession, root: str, job: str) -> str:
+    """Land the archives of ``root`` below the job's folder; its path."""
+    out = job_folder(spark, job, root)
+    landing_plan.land(_raw(spark, root, "landing_archives"), f"{out}/raw", f"{out}/typed")
+    return out
+
+
+def archive_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the CSV members as files and return the manifest."""
+    out = job_folder(spark, "archive_landing", root)
+    return landing_plan.land(_raw(spark, root, "landing_archives"), f"{out}/raw", f"{out}/typed")
+
+
+def raw_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land, then parse and validate the five order tables; per-file counts."""
+    out = _landed(spark, root, "raw_csv_ingest")
+    return landing_plan.ingest(spark, f"{out}/raw", f"{out}/typed")
+
+
+def _landed_scan(spark: SparkSession, root: str, file_name: str) -> DataFrame:
+    table = LANDED_CSV_TABLES[file_name]
+    out = _landed(spark, root, "landed_scan")
+    records = landed_csv.read_records(spark, f"{out}/raw", file_name, table)
+    landed_csv.check_headers(records, table)
+    return landed_csv.accepted(records, table)
+
+
+def landed_customers_scan(spark: SparkSession, root: str) -> DataFrame:
+    return _landed_scan(spark, root, "customers.csv")
+
+
+def landed_order_items_scan(spark: SparkSession, root: str) -> DataFrame:
+    return _landed_scan(spark, root, "order_items.csv")
+
+
+def landed_reviews_scan(spark: SparkSession, root: str) -> DataFrame:
+    return _landed_scan(spark, root, "order_reviews.csv")
+
+
+def archive_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job from the landed archives of ``root`` to the gold reports."""
+    out = job_folder(spark, "archive_to_gold", root)
+    return landing_plan.archive_to_gold(
+        spark,
+        _raw(spark, root, "landing_archives"),
+        root,
+        f"{out}/raw",
+        f"{out}/typed",
+        f"{out}/silver",
+        f"{out}/gold",
+    )
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]
