@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import locations, sales
+from marketlake.operators import graph, locations, sales, similarity, sketches
 from marketlake.plans import inputs as I
 from marketlake.sources import current_orders
 from marketlake.sources.tables import job_folder
@@ -115,3 +115,23 @@ def zip_state_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_customer_locations(spark: SparkSession, root: str) -> DataFrame:
     return locations.kmeans_customer_locations(I.dim(spark, root, "dim_customers"), I.centroids(spark, root))
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_by_state(I.dim(spark, root, "dim_customers"))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_price_quantiles_by_category(I.items(spark, root), I.dim(spark, root, "dim_products"))
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_products(I.raw(spark, root, "order_items"))
+
+
+def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.co_purchase_components(I.items(spark, root))
+
+
+def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_reviews(I.dim(spark, root, "dim_reviews"))
