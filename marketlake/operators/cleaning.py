@@ -201,6 +201,20 @@ def clean_table(df: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFr
     return drop_duplicates(out)
 
 
+def clean_rows(df: DataFrame, policy: CleaningPolicy = SILVER_POLICY) -> DataFrame:
+    """The cleaning steps that look at one row at a time (all but the median
+    fill and deduplication), for streams whose tables have no column that
+    takes a median.  Each output row depends only on its input row."""
+    out = sentinel_to_null(nan_to_null(df))
+    named = payment_columns(out, policy.marker)
+    others = other_numeric_columns(out, policy.marker)
+    median_cols, zero_cols = (named, others) if policy.median_named_like_payment else (others, named)
+    if median_cols:
+        raise ValueError(f"columns {median_cols} need a table-wide median")
+    out = fill_text(fill_zero(out, zero_cols))
+    return normalize_text(trim_headers(out), ascii_cols=policy.ascii_cols)
+
+
 def fill_documented_policy(df: DataFrame) -> DataFrame:
     """Clean with the documented fill policy (column sets of steps 2 and 3 swapped)."""
     return clean_table(df, DOCUMENTED_POLICY)
