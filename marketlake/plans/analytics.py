@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import graph, locations, sales, similarity, sketches
+from marketlake.operators import graph, locations, models, sales, similarity, sketches
 from marketlake.plans import inputs as I
 from marketlake.sources import current_orders
 from marketlake.sources.tables import job_folder
@@ -135,3 +135,21 @@ def co_purchase_components(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_reviews(I.dim(spark, root, "dim_reviews"))
+
+
+def _order_features(spark: SparkSession, root: str) -> DataFrame:
+    return models.order_features(
+        I.current_orders(spark, root),
+        I.items(spark, root),
+        I.dim(spark, root, "dim_products"),
+        I.clean(spark, root, "sellers"),
+        I.dim(spark, root, "dim_customers"),
+    )
+
+
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.late_delivery_model(_order_features(spark, root))
+
+
+def review_score_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_score_model(_order_features(spark, root), I.dim(spark, root, "dim_reviews"))
