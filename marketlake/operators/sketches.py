@@ -68,3 +68,13 @@ def heavy_hitter_products(order_items: DataFrame, min_share: float = 0.01) -> Da
         F.col("items").cast("long").alias("items"),
         (F.col("items") / F.lit(float(max(n, 1)))).alias("share"),
     )
+
+
+# The same result computed exactly over the raw order_items table, in SQL.
+HEAVY_HITTER_PRODUCTS_SQL = """
+with n as (select count(*) as n from order_items)
+select product_id, count(*) as items, count(*) / any_value(n.n) as share
+from order_items, n
+group by product_id
+having count(*) >= 0.01 * any_value(n.n)
+"""

@@ -93,6 +93,16 @@ def _fold_product_sales(folder: str):
     return handle
 
 
+# The final table once the whole order_items table has streamed in, in SQL.
+RUNNING_PRODUCT_SALES_SQL = """
+select product_id, count(*) as items,
+       coalesce(sum(cast(price as decimal(18, 4))), 0)::double as revenue,
+       count(distinct order_id) as orders
+from (select distinct * from order_items)
+group by product_id
+"""
+
+
 def running_product_sales(
     spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -137,6 +147,22 @@ def _fold_daily_orders(folder: str):
     return handle
 
 
+# The final table once the whole order_headers table has streamed in, in SQL.
+DAILY_ORDERS_SQL = """
+with r as (
+  select distinct * from order_headers
+  where regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    and try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') is not null
+)
+select left(order_purchase_timestamp, 10) as day,
+       count(distinct order_id) as orders,
+       count(*) as rows,
+       count(distinct order_id) filter (where lower(trim(order_status)) = 'delivered') as delivered
+from r
+group by day
+"""
+
+
 def daily_orders(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per purchase day: distinct orders, distinct rows and distinct
     delivered orders.  There is no lateness limit: a row arriving any time
