@@ -8,7 +8,10 @@ separators U+001C to U+001F and U+0085.
 
 Spark has no Unicode normalisation built in, so NFKD and the deletion run as
 one Arrow-batched UDF on the executors (``pyarrow.compute``: utf8proc for
-NFKD, RE2 for the pattern); lower-casing stays in the JVM.  The rule is not
+NFKD, RE2 for the pattern); lower-casing stays in the JVM.  NFKD leaves
+ASCII unchanged, so only cells holding a non-ASCII character are sent to
+Python; the others (ids, dates, most words) pass a null across and are
+normalised by the equivalent ASCII rule in the JVM.  The rule is not
 idempotent: ``'™'`` becomes ``'TM'``, which a second pass would lower-case.
 """
 
@@ -47,10 +50,15 @@ def _nfkd_udf():
     return _NFKD_UDF
 
 
+_NON_ASCII = "[^\\x00-\\x7F]"
+
+
 def normalize(col: Column | str) -> Column:
     """Normalise one text column; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return _nfkd_udf()(F.lower(c))
+    lowered = F.lower(c)
+    wide = _nfkd_udf()(F.when(lowered.rlike(_NON_ASCII), lowered))
+    return F.coalesce(wide, F.regexp_replace(lowered, ASCII_DELETE_PATTERN, ""))
 
 
 def normalize_ascii(col: Column | str) -> Column:
