@@ -1,4 +1,4 @@
-"""The models, judged on held-out orders: every order bought on or after
+"""The models, evaluated on held-out orders: every order bought on or after
 the cut-off is scored by a model fitted only on earlier orders."""
 
 from __future__ import annotations
