@@ -13,7 +13,7 @@ import pytest
 from marketlake.operators import orders, sales
 from marketlake.plans import inputs as I
 
-INPUTS = ("current", "items", "dim_payments", "dim_reviews")
+INPUTS = ("current", "items", "dim_payments", "dim_reviews", "dim_customers")
 
 SQL = {
     "monthly_sales": """
@@ -35,6 +35,22 @@ SQL = {
                    from dim_payments group by order_id) p using (order_id)
         left join (select order_id, avg(review_score) filter (where review_score between 1 and 5) m
                    from dim_reviews group by order_id) r using (order_id)""",
+    "top_products_by_state": """
+        with st as (select distinct c.order_id, d.customer_state
+                    from current c join dim_customers d using (customer_id) where d.customer_state is not null),
+             p as (select st.customer_state, i.product_id, count(*) n, sum(price::decimal(18,4)) v
+                   from items i join st using (order_id) group by all),
+             r as (select *, rank() over (partition by customer_state order by n desc) rk from p)
+        select customer_state, product_id, n, coalesce(v, 0)::double, rk from r where rk <= 10""",
+    "seller_performance": """
+        with s as (select seller_id, count(*) n, count(distinct order_id) o,
+                          coalesce(sum(price::decimal(18,4)), 0)::double v from items group by seller_id),
+             so as (select distinct seller_id, order_id from items),
+             d as (select order_id, floor(date_diff('second', purchased_at, delivered_at) / 86400) dd from current),
+             dd as (select so.seller_id, avg(d.dd) m from so join d using (order_id) group by 1),
+             rv as (select so.seller_id, avg(r.review_score) m from so join dim_reviews r using (order_id)
+                    where r.review_score between 1 and 5 group by 1)
+        select s.seller_id, s.n, s.o, s.v, dd.m, rv.m from s left join dd using (seller_id) left join rv using (seller_id)""",
     "payment_installments_profile": """
         select payment_type, payment_installments, count(*), sum(payment_value::decimal(18,4))::double,
                sum(payment_value::decimal(18,4))::double / count(*), count(distinct order_id)
@@ -59,6 +75,7 @@ def stored(request, spark, data_dir, tmp_path_factory):
         "items": I.items(spark, root),
         "dim_payments": I.dim(spark, root, "dim_payments"),
         "dim_reviews": I.dim(spark, root, "dim_reviews"),
+        "dim_customers": I.dim(spark, root, "dim_customers"),
     }
     for name, df in frames.items():
         df.write.parquet(f"{out}/{name}")
@@ -71,6 +88,10 @@ def _run(spark, out, name):
         return sales.monthly_sales(t["current"], t["items"])
     if name == "order_totals":
         return orders.order_totals(t["current"], t["items"], t["dim_payments"], t["dim_reviews"])
+    if name == "top_products_by_state":
+        return sales.top_products_by_state(t["items"], t["current"], t["dim_customers"])
+    if name == "seller_performance":
+        return sales.seller_performance(t["items"], t["current"], t["dim_reviews"])
     return sales.payment_installments_profile(t["dim_payments"])
 
 
