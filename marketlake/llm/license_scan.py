@@ -1,7 +1,7 @@
 """Licences of files, from their notices and from the directories above them.
 
-A file's notice is every line of it that speaks of a licence; a file named
-like a licence file is a notice as a whole.  Notices and the known licence
+A file's notice is every line of it that speaks of a licence; a licence file
+that has such a line is also a notice as a whole.  Notices and the known licence
 texts become sparse TF-IDF vectors, and the file takes the licence whose text
 has the highest cosine, if that reaches ``min_cosine``.  A file without a
 licence of its own inherits the one of the nearest directory above it that
@@ -60,12 +60,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def notice(path: Column, text: Column) -> Column:
-    """The lines of a text that speak of a licence, or a licence file's whole
-    text; null when there is none."""
+def notices_of(path: Column, text: Column) -> Column:
+    """An array of a file's notices: its lines that speak of a licence, and for
+    a licence file its whole text too; null when no line does."""
     lines = F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_LINE)), "\n")
-    found = F.when(path.rlike(LICENSE_FILE), text).when(text.rlike(NOTICE_LINE), lines)
-    return F.when(found != "", found)
+    return F.when(text.rlike(NOTICE_LINE), F.when(path.rlike(LICENSE_FILE), F.array(lines, text)).otherwise(F.array(lines)))
 
 
 def _weights(notices: DataFrame, templates: DataFrame) -> tuple[DataFrame, float]:
@@ -88,9 +87,8 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
 
     ``files`` has path and text; ``templates`` has license and text, and must be
     small enough for every executor."""
-    notices = materialise(
-        files.select("path", words(notice(F.col("path"), F.col("text"))).alias("words")).where(F.size("words") > 0)
-    )
+    found = files.select("path", F.explode(notices_of(F.col("path"), F.col("text"))).alias("notice"))
+    notices = materialise(found.select("path", F.sha2("notice", 256).alias("notice"), words(F.col("notice")).alias("words")))
     weights, rare = _weights(notices, templates)
     vectors = (
         templates.withColumn("template", F.monotonically_increasing_id())
@@ -107,29 +105,29 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
         .agg(F.collect_list(F.struct("license", "template", (F.col("weight") / F.col("length")).alias("share"))).alias("uses"))
     )
     # Equal notices are compared once.
-    distinct = notices.select(F.array_sort("words").alias("words")).distinct()
     terms = (
-        distinct.select("words", F.explode("words").alias("word"))
-        .groupBy("words", "word")
+        notices.dropDuplicates(["notice"])
+        .select("notice", F.explode("words").alias("word"))
+        .groupBy("notice", "word")
         .count()
         .join(F.broadcast(weights), "word", "left")
-        .select("words", "word", (F.col("count") * F.coalesce("idf", rare)).alias("weight"))
+        .select("notice", "word", (F.col("count") * F.coalesce("idf", rare)).alias("weight"))
     )
-    sizes = terms.groupBy("words").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    sizes = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
         terms.join(F.broadcast(known), "word")
-        .select("words", "weight", F.inline("uses"))
-        .groupBy("words", "license", "template")
+        .select("notice", "weight", F.inline("uses"))
+        .groupBy("notice", "license", "template")
         .agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
     )
     best = (
-        products.join(sizes, "words")
-        .select("words", "license", F.round(F.col("product") / F.col("length"), 6).alias("cosine"))
-        .groupBy("words")
+        products.join(sizes, "notice")
+        .select("notice", "license", F.round(F.col("product") / F.col("length"), 6).alias("cosine"))
+        .groupBy("notice")
         .agg(F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("best"))
         .where(-F.col("best.less") >= min_cosine)
     )
-    return notices.select("path", F.array_sort("words").alias("words")).join(best, "words").select(
+    return notices.select("path", "notice").join(best, "notice").select(
         "path", "best.license", (-F.col("best.less")).alias("cosine")
     )
 
