@@ -180,6 +180,8 @@ def fit(
         .mapInPandas(trained, "weights binary, bias double")
         .first()
     )
+    if row is None:
+        return Model(np.zeros(2**hash_bits, np.float32), 0.0, hash_bits)
     return Model(np.frombuffer(row["weights"], np.float32), row["bias"], hash_bits)
 
 
