@@ -144,13 +144,16 @@ def load_encoder(definition: str) -> Encoder:
 
 def encode(text: Column, definition: str) -> Column:
     """Token ids of a text column, as binary.  ``definition`` is the text of the
-    tokenizer's JSON file."""
+    tokenizer's JSON file.
+
+    The column is declared non-deterministic, which keeps Spark from encoding a
+    text again for every later use of its ids."""
 
     @pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         return texts.map(load_encoder(definition).encode)
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, definition: str) -> Column:
@@ -161,3 +164,16 @@ def decode(ids: Column, definition: str) -> Column:
         return column.map(load_encoder(definition).decode)
 
     return text(ids)
+
+
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct with the ids of a text column and what they decode to.  One
+    worker does both, so the ids are not sent to a second one."""
+
+    @pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = load_encoder(definition)
+        ids = [encoder.encode(text) for text in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(part) for part in ids]})
+
+    return both(text)

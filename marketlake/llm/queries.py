@@ -104,8 +104,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text
     that they decode to."""
     definition = tokenizer_definition("word_bpe_49k.json")
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), definition).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), definition).alias("decoded")).select(
+    docs = read_table(spark, root, "documents")
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), definition).alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -38,6 +38,8 @@ def test_bpe_ids_and_decoded_text(spark, small):
         ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, repr(texts[row.doc_id])[:80]
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+    both = docs.select("doc_id", bpe.round_trip(F.col("text"), definition).alias("both")).select("doc_id", "both.*")
+    assert both.exceptAll(encoded.select("*", bpe.decode(F.col("ids"), definition).alias("decoded"))).count() == 0
 
 
 def test_long_words_merge_like_short_ones():
