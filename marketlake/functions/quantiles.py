@@ -6,12 +6,15 @@ pass is one scan that aggregates the values still in play into at most
 ``buckets`` range buckets per column (count, min and max, combined map-side);
 only those bucket rows reach the driver.  The bucket that holds the middle
 rank becomes the next range, so the range shrinks by about ``buckets`` per
-pass and the exact middle values are known after a few passes.  Several
+pass and the exact middle values are known after a few passes.  The smallest
+and the greatest value of a range always fall into different buckets, so
+every pass leaves fewer values in play and the search ends by itself.  Several
 columns are refined in the same scan.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -52,7 +55,7 @@ def _values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_medians(
-    df: DataFrame, cols: list[str], buckets: int = 4096, max_passes: int = 16
+    df: DataFrame, cols: list[str], buckets: int = 4096
 ) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values when the
     count is even); None for a column without non-null values."""
@@ -69,7 +72,7 @@ def exact_medians(
             row["name"], n, float(row["lo"]), float(row["hi"]), ranks=((n - 1) // 2, n // 2)
         )
 
-    for _ in range(max_passes):
+    while True:
         open_targets = [t for t in targets.values() if t.open_ranks()]
         for t in open_targets:
             if t.lo == t.hi:
@@ -80,10 +83,6 @@ def exact_medians(
             break
         _refine(values, open_targets, buckets)
 
-    for t in targets.values():
-        if t.open_ranks():
-            _resolve_by_values(values, t)
-
     medians: dict[str, float | None] = {c: None for c in cols}
     for name, t in targets.items():
         a, b = t.ranks
@@ -100,10 +99,13 @@ def _refine(values: DataFrame, targets: list[_Target], buckets: int) -> None:
     bucket = None
     for t in targets:
         width = t.hi - t.lo
-        b = F.least(
-            F.lit(buckets - 1),
-            F.floor((F.col("v") - F.lit(t.lo)) / F.lit(width) * F.lit(buckets)),
-        ).cast("long")
+        if math.isfinite(width):
+            share = (F.col("v") - F.lit(t.lo)) / F.lit(width)
+            b = F.least(F.lit(buckets - 1), F.floor(share * F.lit(buckets))).cast("long")
+        else:
+            # The range is too wide for a difference: halve it at zero, with
+            # its ends apart.
+            b = F.when(F.col("v") == F.lit(t.lo), 0).when(F.col("v") == F.lit(t.hi), 3).when(F.col("v") < 0, 1).otherwise(2).cast("long")
         sel = _in_range(t)
         cond = sel if cond is None else (cond | sel)
         bucket = F.when(sel, b) if bucket is None else bucket.when(sel, b)
@@ -144,17 +146,3 @@ def _narrow(t: _Target, hist: list) -> None:
         if s <= r < e:
             t.below, t.lo, t.hi = s, float(row["lo"]), float(row["hi"])
             return
-
-
-def _resolve_by_values(values: DataFrame, t: _Target) -> None:
-    """Last resort for ranges that stopped shrinking: count distinct values."""
-    counts = (
-        values.where(_in_range(t)).groupBy("v").agg(F.count("v").alias("n")).orderBy("v").collect()
-    )
-    start = t.below
-    for row in counts:
-        end = start + int(row["n"])
-        for r in t.open_ranks():
-            if start <= r < end:
-                t.found[r] = float(row["v"])
-        start = end

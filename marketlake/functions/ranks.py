@@ -13,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.sources.tables import shared_folder
 
-def count_strictly_less(df: DataFrame, value: str, out: str = "less") -> DataFrame:
-    """``df`` with column ``out``: the number of rows of ``df`` whose
-    ``value`` is strictly smaller (nulls are neither counted nor ranked)."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+
+def count_strictly_less(df: DataFrame, value: str, out: str = "less", among: DataFrame | None = None) -> DataFrame:
+    """``df`` with column ``out``: the number of rows of ``among`` (``df``
+    itself by default) whose ``value`` is strictly smaller.  Nulls are neither
+    counted nor ranked.  The sorted counts are stored, as both the totals and
+    the running counts must see one and the same division into partitions."""
+    among = df if among is None else among
+    counts = among.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.orderBy(value).select("*", F.spark_partition_id().alias("_pid"))
+    shared_folder(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))
     offsets = totals.select(
         "_pid",

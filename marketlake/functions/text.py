@@ -25,6 +25,19 @@ KEEP_PATTERN = r"[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]"
 ASCII_DELETE_PATTERN = "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r\\x1C-\\x1F]"
 
 
+# White space as Python's ``str.isspace`` and the normalisation see it.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def trimmed(c: Column) -> Column:
+    """``c`` without outer white space of any kind (``F.trim`` removes blanks
+    only)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
 def _make_nfkd_udf():
     # Built inside a factory so the function is shipped by value and the
     # Python workers need nothing but pyarrow.

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2}) (\d{2})(\d{2})(\d{2})$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2}) (\d{2})(\d{2})(\d{2})\z"
 SECONDS_PER_DAY = 86_400
 
 

@@ -13,7 +13,7 @@ Labels propagate by minimum until nothing changes:
 3. pointer jumping: a product takes its label's label, which halves long
    chains per round.
 
-A label is always a product of the same component and never above the
+Labels only ever fall, so the rounds end.  A label is always a product of the same component and never above the
 product itself, so at the fixed point every product carries its
 component's smallest product_id.  Every step is a grouped minimum
 (combined map-side) or an equi-join, and each round's labels are
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from marketlake.sources.tables import shared_folder
 
-MAX_ROUNDS = 200
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
@@ -49,14 +47,14 @@ def _propagate(edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFram
     return order_label, jumped
 
 
-def product_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def product_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component label of every product and of every order.
 
     ``edges`` holds distinct (order_id, product_id) pairs.  Returns
     (product labels, order labels), each with columns (id, label).
     """
     labels = _checkpoint(edges.select("product_id").distinct().select("product_id", F.col("product_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         order_label, new_labels = _propagate(edges, labels)
         new_labels = _checkpoint(new_labels)
         changed = (
@@ -70,7 +68,6 @@ def product_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[
             # At the fixed point all products of an order share one label.
             order_label = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
             return labels, order_label
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def co_purchase_components(items: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ PURCHASE_NUMERIC = (
     "purchase_dow",
     "purchase_hour",
     "same_state",
-    "approval_hours",
 )
 
 
@@ -83,7 +82,6 @@ def order_features(
         .select(
             "*",
             _days("purchased_at", "estimated_at").alias("lead_days"),
-            (elapsed_seconds("purchased_at", "approved_at") / F.lit(3600.0)).alias("approval_hours"),
             F.month("purchased_at").alias("purchase_month"),
             F.dayofweek("purchased_at").alias("purchase_dow"),
             F.hour("purchased_at").alias("purchase_hour"),
@@ -147,7 +145,7 @@ def late_delivery_model(features: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     return scored.select("order_id", "late", F.col("_p").alias("p_late"))
 
 
-REVIEW_NUMERIC = PURCHASE_NUMERIC + ("delivery_days", "days_late", "delivered", "carrier_days")
+REVIEW_NUMERIC = PURCHASE_NUMERIC + ("delivery_days", "days_late", "delivered")
 REVIEW_CATEGORICAL = CATEGORICAL + ("order_status",)
 
 
@@ -161,10 +159,6 @@ def review_score_model(features: DataFrame, reviews: DataFrame, cutoff: str = CU
         _days("estimated_at", "delivered_at").alias("days_late"),
         F.col("delivered_at").isNotNull().cast("int").alias("delivered"),
     )
-    if "carrier_at" in features.columns:
-        delivered = delivered.withColumn("carrier_days", _days("purchased_at", "carrier_at"))
-    else:
-        delivered = delivered.withColumn("carrier_days", F.lit(None).cast("double"))
     rows = (
         reviews.where(F.col("review_score").between(1, 5))
         .select("review_id", "order_id", (F.col("review_score") <= 2).alias("poor"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import measures as M
+from marketlake.functions.text import trimmed
 from marketlake.functions.timestamps import elapsed_days, parse_timestamp
 
 # Progress rank of an order status (trimmed, cleaned text); any other text ranks 0.
@@ -36,10 +37,10 @@ ORDER_TIME_COLUMNS = {
 
 
 def status_rank(status: Column) -> Column:
-    trimmed = F.trim(status)
+    name_of = trimmed(status)
     expr = None
     for name, rank in STATUS_RANK.items():
-        cond = trimmed == F.lit(name)
+        cond = name_of == F.lit(name)
         expr = F.when(cond, F.lit(rank)) if expr is None else expr.when(cond, F.lit(rank))
     return expr.otherwise(F.lit(0))
 
@@ -107,7 +108,7 @@ def current_order_row(merged: DataFrame) -> DataFrame:
     return merged.select(
         "order_id",
         b["customer_id"].alias("customer_id"),
-        F.trim(b["order_status"]).alias("order_status"),
+        trimmed(b["order_status"]).alias("order_status"),
         parse_timestamp(b["order_purchase_timestamp"]).alias("purchased_at"),
         parse_timestamp(b["order_approved_at"]).alias("approved_at"),
         parse_timestamp(b["order_delivered_customer_date"]).alias("delivered_at"),

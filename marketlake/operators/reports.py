@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import measures as M
@@ -67,7 +67,7 @@ def product_performance(gold: DataFrame, dim_products: DataFrame) -> DataFrame:
     return join_category(agg, dim_products)
 
 
-def _region_partials(region_fact: DataFrame) -> DataFrame:
+def _region_partials(region_fact: DataFrame, late_days: int) -> DataFrame:
     """Pre-aggregate the fact by (customer_id, product_id) before the
     customer join, so the join sees one row per account and product instead
     of one per fact row.  Counts and exact sums add up again afterwards."""
@@ -76,13 +76,13 @@ def _region_partials(region_fact: DataFrame) -> DataFrame:
         M.money_sum_exact("total_order_value").alias("value"),
         F.sum("delivery_time_days").alias("days_sum"),
         F.count("delivery_time_days").alias("days_n"),
-        F.count_if(F.col("delivery_time_days") > F.lit(LATE_DAYS)).alias("late_n"),
+        F.count_if(F.col("delivery_time_days") > F.lit(late_days)).alias("late_n"),
     )
 
 
-def _by_region(gold: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def _by_region(gold: DataFrame, dim_customers: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     keys = ["customer_state", "customer_city", "product_id"]
-    partial = _region_partials(gold.where(F.col("product_id").isNotNull()))
+    partial = _region_partials(gold.where(F.col("product_id").isNotNull()), late_days)
     joined = join_customer_region(partial, dim_customers)
     return with_null_keys_dropped(joined, keys).groupBy(*keys)
 
@@ -98,14 +98,7 @@ def regional_sales(gold: DataFrame, dim_customers: DataFrame) -> DataFrame:
 def delivery_analysis(gold: DataFrame, dim_customers: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Per buyer state, city and product: mean delivery days and the share
     of rows delivered in more than ``late_days`` days (0 without days)."""
-    if late_days != LATE_DAYS:
-        keys = ["customer_state", "customer_city", "product_id"]
-        joined = with_null_keys_dropped(join_customer_region(gold, dim_customers), keys)
-        return joined.groupBy(*keys).agg(
-            F.avg("delivery_time_days").cast("double").alias("average_delivery_time"),
-            M.exceed_rate("delivery_time_days", late_days).alias("delivery_delay_rate"),
-        )
-    return _by_region(gold, dim_customers).agg(
+    return _by_region(gold, dim_customers, late_days).agg(
         M.ratio(F.sum("days_sum"), F.sum("days_n")).alias("average_delivery_time"),
         F.coalesce(M.ratio(F.sum("late_n"), F.sum("days_n")), F.lit(0.0)).alias(
             "delivery_delay_rate"
@@ -125,16 +118,25 @@ def fraud_analysis(gold: DataFrame, factor: float = FRAUD_FACTOR) -> DataFrame:
     """Per category: total item value, and whether any row's payment is
     strictly above ``factor`` times the mean payment over all fact rows.
 
-    The threshold is an uncorrelated scalar subquery over the whole fact,
-    computed before null categories are dropped.
+    One pass over the fact gives each category's sums and its greatest payment.
+    Some payment is above the threshold exactly when the greatest one is, so
+    the mean over all rows, null categories included, comes from that small
+    result.
     """
-    threshold = global_mean_payment(gold, factor).select("fraud_threshold").scalar()
-    return with_null_keys_dropped(gold, ["product_category_name"]).groupBy(
-        "product_category_name"
-    ).agg(
+    per_category = gold.groupBy("product_category_name").agg(
         M.money_sum("total_order_value").alias("total_order_value"),
-        M.any_above("payment_value", threshold).alias("is_suspicious_order"),
+        M.money_sum_exact("payment_value").alias("paid"),
+        F.count("payment_value").alias("payments"),
+        F.max("payment_value").alias("greatest"),
+    )
+    everything = Window.partitionBy()
+    mean = M.ratio(F.sum("paid").over(everything), F.sum("payments").over(everything))
+    flagged = per_category.select(
+        "product_category_name",
+        "total_order_value",
+        F.coalesce(F.col("greatest") > mean * F.lit(float(factor)), F.lit(False)).alias("is_suspicious_order"),
     )
+    return with_null_keys_dropped(flagged, ["product_category_name"])
 
 
 def category_performance(gold: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import measures as M
 from marketlake.functions.ranks import count_strictly_less
+from marketlake.sources.tables import shared_folder
 from marketlake.functions.timestamps import elapsed_days, month_text
 
 
@@ -170,12 +171,13 @@ def rfm_segments(repeat: DataFrame, current: DataFrame) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("total_paid").alias("monetary"),
     )
-    n = buyers.agg(F.count(F.lit(1))).scalar()
+    # Read by three rankings; stored once so that they share one computation.
+    shared_folder(repeat.sparkSession)
+    buyers = buyers.withColumn("_neg_recency", -F.col("recency_days")).checkpoint(eager=True)
+    n = F.lit(buyers.count())
     ranked = count_strictly_less(buyers, "frequency", "f_less")
-    ranked = count_strictly_less(ranked, "monetary", "m_less")
-    ranked = count_strictly_less(
-        ranked.withColumn("_neg_recency", -F.col("recency_days")), "_neg_recency", "r_less"
-    )
+    ranked = count_strictly_less(ranked, "monetary", "m_less", buyers)
+    ranked = count_strictly_less(ranked, "_neg_recency", "r_less", buyers)
     r = _score(F.coalesce("r_less", F.lit(0)), n)
     f = _score(F.coalesce("f_less", F.lit(0)), n)
     m = _score(F.coalesce("m_less", F.lit(0)), n)

@@ -29,12 +29,12 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_timestamps(spark: SparkSession, root: str) -> DataFrame:
-    """Write the bad time cells to a quarantine table and return it; the raw
-    tables are only read."""
+    """Write the bad time cells, each with its whole row, to a quarantine table
+    and return the cells; the raw tables are only read."""
     cells = quality.quarantine_bad_timestamps(_tables(spark, root, quality.TIME_COLUMNS))
     folder = job_folder(spark, "quarantine", root)
     write_table(cells, folder, "bad_timestamps")
-    return read_table(spark, folder, "bad_timestamps")
+    return read_table(spark, folder, "bad_timestamps").drop("source_row")
 
 
 def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
