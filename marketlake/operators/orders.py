@@ -237,15 +237,13 @@ def late_vs_estimate(clean_orders: DataFrame, dim_customers: DataFrame) -> DataF
     )
 
 
-def fold_new_versions(state: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Fold cleaned rows not seen before into merged order state.
+def fold_order_state(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge two order states (order_id, best and versions, as
+    ``merge_order_versions`` returns) that share no version.
 
-    ``state`` has order_id, best and versions (as ``merge_order_versions``
-    returns); ``new_rows`` holds only rows absent from earlier batches.  The
-    maximum and the count are both associative, so folding batches in any
+    The maximum and the count are both associative, so folding batches in any
     order or grouping gives the state of merging all rows at once.
     """
-    fresh = merge_order_versions(new_rows)
     return (
         state.unionByName(fresh)
         .groupBy("order_id")

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import graph, locations, models, sales, similarity, sketches
 from marketlake.plans import inputs as I
 from marketlake.sources import current_orders
-from marketlake.sources.tables import job_folder
+from marketlake.sources.tables import job_folder, table_path
 
 
 def latest_order_status(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the cleaned order headers into a current-orders table and
     return its rows; rerunning on the same folder changes nothing."""
-    folder = job_folder(spark, "current_orders", root)
+    folder = job_folder(spark, "current_orders", table_path(root, "order_headers"))
     current_orders.upsert(I.clean(spark, root, "order_headers"), folder)
     return current_orders.current(spark, folder)
 

@@ -39,14 +39,14 @@ def land(listing: DataFrame, raw_root: str, manifest_root: str) -> DataFrame:
 
 
 def ingest_file(spark: SparkSession, raw_root: str, out_root: str, file_name: str) -> DataFrame:
-    """Parse ``<raw_root>/*/<file_name>`` once and write its typed table,
-    quarantine and counts below ``out_root``; returns the counts."""
+    """Parse the landed files called ``file_name`` once and write their typed
+    table, quarantine and counts below ``out_root``, which holds the manifest;
+    returns the counts."""
     table = LANDED_CSV_TABLES[file_name]
-    records = landed_csv.read_records(spark, raw_root, file_name, table)
+    records = landed_csv.read_records(spark, raw_root, file_name, table, read_table(spark, out_root, "landed_files"))
     staging = f"_records_{table}"
     write_table(records, out_root, staging)
     stored = read_table(spark, out_root, staging)
-    landed_csv.check_headers(stored, table)
     write_table(landed_csv.accepted(stored, table), out_root, table)
     write_table(landed_csv.rejected(stored), out_root, f"quarantine_{table}")
     data = landed_csv.data_records(stored)

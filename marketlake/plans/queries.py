@@ -25,7 +25,7 @@ from marketlake.plans.inputs import gold_fact as _gold_fact
 from marketlake.plans.inputs import raw as _raw
 from marketlake.schemas import LANDED_CSV_TABLES
 from marketlake.sources import archives, landed_csv
-from marketlake.sources.tables import job_folder
+from marketlake.sources.tables import job_folder, read_table, table_path
 
 
 # ---------------------------------------------------------------- cleaning
@@ -254,14 +254,14 @@ def archive_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _landed(spark: SparkSession, root: str, job: str) -> str:
     """Land the archives of ``root`` below the job's folder; its path."""
-    out = job_folder(spark, job, root)
+    out = job_folder(spark, job, table_path(root, "landing_archives"))
     landing_plan.land(_raw(spark, root, "landing_archives"), f"{out}/raw", f"{out}/typed")
     return out
 
 
 def archive_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the CSV members as files and return the manifest."""
-    out = job_folder(spark, "archive_landing", root)
+    out = job_folder(spark, "archive_landing", table_path(root, "landing_archives"))
     return landing_plan.land(_raw(spark, root, "landing_archives"), f"{out}/raw", f"{out}/typed")
 
 
@@ -274,9 +274,8 @@ def raw_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
 def _landed_scan(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     table = LANDED_CSV_TABLES[file_name]
     out = _landed(spark, root, "landed_scan")
-    records = landed_csv.read_records(spark, f"{out}/raw", file_name, table)
-    landed_csv.check_headers(records, table)
-    return landed_csv.accepted(records, table)
+    landed = read_table(spark, f"{out}/typed", "landed_files")
+    return landed_csv.accepted(landed_csv.read_records(spark, f"{out}/raw", file_name, table, landed), table)
 
 
 def landed_customers_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -16,24 +16,26 @@ from marketlake.streaming import jobs
 
 
 def streaming_product_sales(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "streaming_product_sales", root)
+    folder = job_folder(spark, "streaming_product_sales", table_path(root, "order_items"))
     return jobs.running_product_sales(spark, table_path(root, "order_items"), folder)
 
 
 def streaming_daily_orders(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "streaming_daily_orders", root)
+    folder = job_folder(spark, "streaming_daily_orders", table_path(root, "order_headers"))
     return jobs.daily_orders(spark, table_path(root, "order_headers"), folder)
 
 
 def streaming_order_upsert(spark: SparkSession, root: str) -> DataFrame:
-    folder = job_folder(spark, "streaming_order_upsert", root)
+    folder = job_folder(spark, "streaming_order_upsert", table_path(root, "order_headers"))
     return jobs.order_upsert(spark, table_path(root, "order_headers"), folder)
 
 
 def streaming_watermarked_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Hourly item revenue by purchase hour, with a one-day lateness limit;
     the items' purchase times come from the stored current-orders table."""
-    folder = job_folder(spark, "streaming_watermarked_revenue", root)
+    folder = job_folder(
+        spark, "streaming_watermarked_revenue", table_path(root, "order_items"), table_path(root, "order_headers")
+    )
     write_table(I.current_orders(spark, root).select("order_id", "purchased_at"), folder, "current_orders")
     current = read_table(spark, folder, "current_orders")
     return jobs.hourly_revenue(spark, table_path(root, "order_items"), current, folder)

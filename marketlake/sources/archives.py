@@ -11,13 +11,17 @@ Landing writes each chosen member byte for byte to
 ``<root>/<archive_id>/<file_name>`` from the task that read it, through
 ``pyarrow.fs`` (local disks, HDFS and object stores alike).  Writing a file
 replaces it whole, and an archive always lands the same set of files, so a
-task retry or a rerun after a stop leaves exactly the same folder.
+task retry or a rerun after a stop leaves exactly the same folder.  Files are
+never deleted: when an archive is replaced by one with fewer members, the
+manifest names what counts, and readers follow it.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -25,6 +29,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.sources.tables import qualified
+
+BYTES_PER_TASK = 64 * 2**20
+
 MEMBER_SCHEMA = "archive_id bigint, ordinal int, member_name string, file_name string, size bigint, content binary"
 MANIFEST_SCHEMA = "archive_id bigint, file_name string, ordinal int, size bigint"
 
@@ -40,9 +48,12 @@ def _members(archive_id: int, content: bytes, suffix: str):
 
 
 def _spread(listing: DataFrame) -> DataFrame:
-    """One archive per task where the listing allows it."""
-    n = max(listing.sparkSession.sparkContext.defaultParallelism, 1)
-    return listing.select("archive_id", "content").repartition(n, "archive_id")
+    """The archives dealt over tasks of about ``BYTES_PER_TASK`` each.  The
+    number of tasks follows the archives' total size, not the cluster's cores
+    of the moment."""
+    total, archives = listing.agg(F.sum("length"), F.count(F.lit(1))).first()
+    tasks = max(1, min(archives, math.ceil((total or 0) / BYTES_PER_TASK)))
+    return listing.select("archive_id", "content").repartition(tasks, "archive_id")
 
 
 def extract_members(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
@@ -73,13 +84,12 @@ def winning_members(members: DataFrame) -> DataFrame:
     return members.join(best, ["archive_id", "file_name", "ordinal"], "left_semi")
 
 
-def _filesystem(root: str):
+def _filesystem(uri: str):
+    """(file system, path) for a worker.  Hadoop's names for S3 are mapped to the
+    one that pyarrow knows."""
     from pyarrow import fs
 
-    if "://" in root or root.startswith("file:"):
-        filesystem, path = fs.FileSystem.from_uri(root)
-        return filesystem, path
-    return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def land_members(listing: DataFrame, root: str, suffix: str = ".csv") -> DataFrame:
@@ -87,10 +97,12 @@ def land_members(listing: DataFrame, root: str, suffix: str = ".csv") -> DataFra
     ``<root>/<archive_id>/<file_name>`` and return one manifest row per file.
 
     The plan writes as it runs; callers materialise it once (see
-    ``marketlake.plans.landing``)."""
+    ``marketlake.plans.landing``).  A path without a scheme lies on the
+    cluster's default file system."""
+    uri = qualified(listing.sparkSession, root)
 
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = _filesystem(uri)
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"], batch["content"]):
                 chosen: dict[str, tuple[int, bytes]] = {}

@@ -1,61 +1,56 @@
 """The current-orders table: an upsert target keyed by ``order_id``.
 
-Two Parquet datasets live under the table folder:
+Every merge writes one numbered batch below the table folder, in this order:
 
-* ``versions``: (order_id, row_id), one row per distinct cleaned header row
-  ever merged, so a replayed row is recognised and skipped;
-* ``state``: per order the best version so far and the number of versions.
+* ``versions``: the header rows that no earlier batch had, so that a replayed
+  row is recognised and skipped;
+* ``state``: per order the best version so far and the number of versions;
+* ``commits``: one row that makes the batch count.
 
-``upsert`` anti-joins a batch against ``versions`` on both columns (the
-compound key spreads even a much-repeated order over many tasks), appends
-what is new, and folds only the touched orders into ``state``.  Replaying a
-batch finds nothing new and leaves both datasets unchanged.
+A merge that stops before its commit leaves a batch that nobody reads and that
+the next merge writes again whole.  Committed batches are never rewritten, and
+one that is missing raises instead of passing for an empty table.  Replaying a
+batch finds nothing new and commits nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import orders
+from marketlake.sources.tables import path_exists
+from marketlake.streaming import batch_tables as bt
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def committed(spark: SparkSession, folder: str) -> int:
+    """The number of committed batches."""
+    path = f"{folder}/commits"
+    if not path_exists(spark, path):
+        return 0
+    last = spark.read.schema(f"id long, {bt.BATCH} int").parquet(path).agg(F.max(bt.BATCH)).first()[0]
+    return 0 if last is None else last + 1
 
 
 def upsert(clean_batch: DataFrame, folder: str) -> None:
     """Merge a batch of cleaned header rows (estimated date kept) into the
     table under ``folder``."""
     spark = clean_batch.sparkSession
-    versions_path, state_path = f"{folder}/versions", f"{folder}/state"
-    batch = clean_batch.select(
-        "*", F.xxhash64(*[F.col(c) for c in clean_batch.columns]).alias("row_id")
-    ).dropDuplicates(["order_id", "row_id"])
-    seen = _read(spark, versions_path)
-    new_rows = batch if seen is None else batch.join(seen, ["order_id", "row_id"], "left_anti")
-    # Cut the lineage before writing: the new rows feed two writes, and the
-    # state write below replaces a dataset this plan reads.
-    new_rows = new_rows.checkpoint()
-    if new_rows.isEmpty():
+    number = committed(spark, folder)
+    keyed = clean_batch.select("*", F.xxhash64(*clean_batch.columns).alias("row_id"))
+    fresh = bt.new_keys(keyed, f"{folder}/versions", number, ["order_id", "row_id"])
+    if number and fresh.isEmpty():
         return
-    new_rows.select("order_id", "row_id").write.mode("append").parquet(versions_path)
-    fresh = new_rows.drop("row_id")
-    state = _read(spark, state_path)
-    if state is None:
-        merged = orders.merge_order_versions(fresh)
-    else:
-        touched = fresh.select("order_id").distinct()
-        kept = state.join(touched, "order_id", "left_anti")
-        folded = orders.fold_new_versions(state.join(touched, "order_id", "left_semi"), fresh)
-        merged = kept.unionByName(folded)
-    merged.checkpoint().write.mode("overwrite").parquet(state_path)
+    state = orders.merge_order_versions(fresh.drop("row_id"))
+    if number:
+        state = orders.fold_order_state(bt.snapshot_before(spark, f"{folder}/state", number), state)
+    bt.write_batch(state, f"{folder}/state", number)
+    bt.write_batch(spark.range(1), f"{folder}/commits", number)
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """The current-orders rows of the table under ``folder``."""
-    return orders.current_order_row(spark.read.parquet(f"{folder}/state"))
+    number = committed(spark, folder)
+    if not number:
+        raise ValueError(f"no current-orders table under {folder}")
+    return orders.current_order_row(bt.snapshot_before(spark, f"{folder}/state", number))

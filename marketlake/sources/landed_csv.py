@@ -1,21 +1,27 @@
 """Typed reading of landed CSV exports, with validation and rejects.
 
-Files sit at ``<root>/<archive_id>/<file_name>``.  Spark's CSV reader parses
-them (RFC 4180 quoting, fields spanning lines, LF or CRLF record ends) into
-text columns, one task per file since quoted line breaks make a file
-unsplittable.  The header is read as record 0 and checked by name after
-trimming outer white space.  Then, in the JVM:
+Files sit at ``<root>/<archive_id>/<file_name>``.  A quoted line break makes a
+CSV file unsplittable, so a file is the unit of work: it is read whole and
+parsed once, by Python's ``csv`` (doubled quotes, commas and line breaks in
+quoted fields, LF or CRLF record ends).  Fields are matched to the declared
+columns by the names in the file's own header, outer white space removed; a
+file without one of the columns fails the job.  Then, in the JVM:
 
 * a field that is exactly a missing token becomes null;
-* a record is rejected when its field count differs from the header's
-  (Spark reports it as a malformed record with its raw text), or when a
-  numeric field is neither missing nor a number that fits its column
-  (``'40.0'`` fits BIGINT, ``'1,5'`` fits nothing);
+* a record is rejected when its field count differs from the header's, or when
+  a numeric field is neither missing nor a number that fits its column
+  (``'40.0'`` fits BIGINT, ``'1,5'`` fits nothing); its text is kept as it
+  stands in the file;
 * accepted records are cast to the declared types.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +34,7 @@ MISSING_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_CORRUPT = "_corrupt_record"
+RECORDS_PER_BATCH = 10_000
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -50,68 +56,82 @@ def _typed(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(~_missing(c), c), F.lit(True)
 
 
-def read_records(spark: SparkSession, root: str, file_name: str, table: str) -> DataFrame:
-    """Every record of ``<root>/*/<file_name>`` with its place and checks.
-
-    Columns: archive_id, file_name, record (0 is the header), raw (the
-    record's text for malformed ones, else its fields re-quoted), ok, then
-    the declared columns typed (null when the record is rejected)."""
+def parse_file(content: bytes, names: list[str]) -> Iterator[tuple[int, str, bool, list[str | None]]]:
+    """(record number, text, whole, fields in the order of ``names``) of every
+    record of a CSV file.  Record 0 is the header; blank lines are no records;
+    whole is false when the field count differs from the header's."""
+    taken: list[str] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.StringIO(content.decode("utf-8-sig"), newline=""):
+            taken.append(line)
+            yield line
+
+    csv.field_size_limit(2**31 - 1)
+    places: list[int] = []
+    number, width = 0, 0
+    for fields in csv.reader(lines()):
+        text = "".join(taken).rstrip("\r\n")
+        taken.clear()
+        if not fields:
+            continue
+        if number == 0:
+            header = [name.strip() for name in fields]
+            missing = [name for name in names if name not in header]
+            if missing:
+                raise ValueError(f"the header lacks {', '.join(missing)}")
+            places, width = [header.index(name) for name in names], len(fields)
+        whole = len(fields) == width
+        yield number, text, whole, [fields[i] for i in places] if whole else []
+        number += 1
+
+
+def read_records(spark: SparkSession, root: str, file_name: str, table: str, landed: DataFrame) -> DataFrame:
+    """Every record of the ``file_name`` that each archive in the manifest
+    ``landed`` (archive_id, file_name) has below ``root``.  Other files there,
+    such as those of an earlier landing, are left out.
+
+    Columns: archive_id, file_name, record (0 is the header), raw (the record's
+    text), ok, then the declared columns typed (null when rejected)."""
     schema = CSV_SCHEMAS[table]
     names = [f.name for f in schema.fields]
-    text_schema = T.StructType(
-        [T.StructField(f"c{i}", T.StringType()) for i in range(len(names))]
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .csv(f"{root.rstrip('/')}/*/{file_name}")
-        .select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_id"))
-    )
-    # A file is read by one task in order, so ids rise by one per record.
-    first = df.groupBy("_path").agg(F.min("_id").alias("_first"))
-    rows = df.join(F.broadcast(first), "_path").select(
-        "*", (F.col("_id") - F.col("_first")).alias("record")
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["archive_id", "record", "raw", "whole", "fields"]
+        for batch in batches:
+            for archive_id, content in zip(batch["archive_id"], batch["content"]):
+                rows = []
+                for record in parse_file(bytes(content), names):
+                    rows.append((archive_id, *record))
+                    if len(rows) == RECORDS_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+                yield pd.DataFrame(rows, columns=columns)
+
+    files = (
+        spark.read.format("binaryFile")
+        .load(f"{root.rstrip('/')}/*/{file_name}")
+        .select(F.regexp_extract("path", r"/(\d+)/[^/]*$", 1).cast("long").alias("archive_id"), "content")
+        .join(landed.where(F.col("file_name") == file_name).select("archive_id").distinct(), "archive_id", "left_semi")
     )
-    fields = [F.col(f"c{i}") for i in range(len(names))]
-    typed = [_typed(c, f.dataType) for c, f in zip(fields, schema.fields)]
-    # Spark will not scan the corrupt-record column alone, so the check also
-    # touches the first field (the extra term is always true).
-    well_formed = F.col(_CORRUPT).isNull() & (F.coalesce(F.length(fields[0]), F.lit(0)) >= 0)
-    ok = well_formed
+    records = files.mapInPandas(parse, "archive_id long, record long, raw string, whole boolean, fields array<string>")
+    typed = [_typed(F.get("fields", F.lit(i)), f.dataType) for i, f in enumerate(schema.fields)]
+    ok = F.col("whole")
     for _, fits in typed:
         ok = ok & fits
-    raw = F.coalesce(F.col(_CORRUPT), F.to_csv(F.struct(*fields)))
-    return rows.select(
-        F.regexp_extract("_path", r"/(\d+)/[^/]*$", 1).cast("long").alias("archive_id"),
+    return records.select(
+        "archive_id",
         F.lit(file_name).alias("file_name"),
-        F.col("record").cast("long").alias("record"),
-        raw.alias("raw"),
+        "record",
+        "raw",
         ok.alias("ok"),
         *[F.when(ok, v).cast(f.dataType).alias(f.name) for (v, _), f in zip(typed, schema.fields)],
-        *[F.trim(c).alias(f"_h{i}") for i, c in enumerate(fields)],
     )
 
 
-def check_headers(records: DataFrame, table: str) -> None:
-    """Fail unless every file's header names the declared columns in order."""
-    names = [f.name for f in CSV_SCHEMAS[table].fields]
-    expected = F.array(*[F.lit(n) for n in names])
-    got = F.array(*[F.col(f"_h{i}") for i in range(len(names))])
-    bad = records.where((F.col("record") == 0) & ~F.coalesce(got == expected, F.lit(False)))
-    if not bad.isEmpty():
-        sample = bad.select("archive_id", "file_name").first()
-        raise ValueError(f"unexpected header in archive {sample[0]}, file {sample[1]}")
-
-
 def data_records(records: DataFrame) -> DataFrame:
-    """All records but the headers, without the header-check columns."""
-    return records.where(F.col("record") > 0).select(*[c for c in records.columns if not c.startswith("_h")])
+    """All records but the headers."""
+    return records.where(F.col("record") > 0)
 
 
 def accepted(records: DataFrame, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, table: str) -> str:
@@ -46,11 +47,42 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """(file system, path object) as the cluster resolves ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, target = _hadoop(spark, path)
+    return filesystem.exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, target = _hadoop(spark, path)
+    return filesystem.exists(target) and filesystem.getFileStatus(target).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system it lies on."""
+    filesystem, target = _hadoop(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
+def _files_identity(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file below ``path`` is added, removed or
+    replaced.  Files are listed, not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    total = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return "/".join(map(str, files.agg(F.count(F.lit(1)), total).first()))
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder below the shared folder for one job over given inputs.
+    """A folder below the shared folder for one job over given input paths.
 
-    Rerunning the same job on the same inputs reuses (and overwrites) the
-    same folder, which keeps reruns idempotent.
+    Rerunning the job on the same files reuses the folder, which keeps reruns
+    idempotent.  Other files, also at the same path, get a folder of their own.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    parts = [part for path in inputs for part in (path, _files_identity(spark, path))]
+    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/marketlake/{job}/{digest}"

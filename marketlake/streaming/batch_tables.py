@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.sources.tables import path_exists
+
 BATCH = "batch"
 
 
@@ -28,19 +29,14 @@ def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def _read_all(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", table).parquet(table)
-    except AnalysisException:
-        return None
-
-
 def earlier(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, without the batch column."""
-    df = _read_all(spark, table)
-    if df is None:
+    """Rows written by batches before ``batch_id``, without the batch column.
+
+    None for the first batch.  Later ones must find the table: one that is gone
+    or unreadable raises, rather than start again from nothing."""
+    if batch_id == 0:
         return None
-    return df.where(F.col(BATCH) < batch_id).drop(BATCH)
+    return spark.read.option("basePath", table).parquet(table).where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -61,17 +57,18 @@ def new_keys(keys: DataFrame, table: str, batch_id: int, columns: Sequence[str]
     return write_batch(fresh, table, batch_id)
 
 
-def latest_before(spark: SparkSession, table: str, batch_id: int | None = None) -> DataFrame | None:
-    """The snapshot of the latest batch before ``batch_id`` (or of the latest
-    batch at all); None when there is none."""
-    df = _read_all(spark, table)
-    if df is None:
+def snapshot_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The snapshot that the batch before ``batch_id`` wrote; None for the first
+    batch.  A missing snapshot raises."""
+    return None if batch_id == 0 else spark.read.parquet(batch_folder(table, batch_id - 1))
+
+
+def latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The snapshot of the latest batch; None when no batch ever ran."""
+    if not path_exists(spark, table):
         return None
-    if batch_id is not None:
-        df = df.where(F.col(BATCH) < batch_id)
+    df = spark.read.option("basePath", table).parquet(table)
     last = df.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
     return df.where(F.col(BATCH) == last).drop(BATCH)
 
 

@@ -17,26 +17,21 @@ RocksDB state store provider for the session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import MONEY
-
-# Running money totals: four decimals, room for any realistic sum.
-TOTAL = "decimal(38,4)"
-from marketlake.functions.timestamps import parse_iso
+from marketlake.functions.text import trimmed
+from marketlake.functions.timestamps import elapsed_seconds, parse_iso
 from marketlake.operators import cleaning, orders
+from marketlake.sources.tables import is_file
 from marketlake.streaming import batch_tables as bt
 
-
-def _is_file(path: str) -> bool:
-    from pyarrow import fs
-
-    if "://" in path or path.startswith("file:"):
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path
-    return filesystem.get_file_info(inner).type == fs.FileType.File
+# Running money totals: four decimals, room for any realistic sum.
+TOTAL = "decimal(38,4)"
+# Zone-less times become instants as if they were UTC, whatever the session's
+# time zone, so no hour shifts where clocks change.
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,7 +42,7 @@ def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(source):
+    if is_file(spark, source):
         parent, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(source)
@@ -87,7 +82,7 @@ def _fold_product_sales(folder: str):
                 )
             )
         )
-        previous = bt.latest_before(spark, f"{folder}/totals", batch_id)
+        previous = bt.snapshot_before(spark, f"{folder}/totals", batch_id)
         bt.write_batch(bt.fold_sums(previous, increment, ["product_id"]), f"{folder}/totals", batch_id)
 
     return handle
@@ -114,7 +109,7 @@ def running_product_sales(
 
 
 def product_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    totals = bt.latest_before(spark, f"{folder}/totals")
+    totals = bt.latest(spark, f"{folder}/totals")
     if totals is None:
         return spark.createDataFrame([], "product_id string, items bigint, revenue double, orders bigint")
     return totals.select(
@@ -132,7 +127,7 @@ def _fold_daily_orders(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = bt.write_batch(batch, f"{folder}/rows", batch_id)
-        delivered = F.lower(F.trim("order_status")) == F.lit("delivered")
+        delivered = F.lower(trimmed(F.col("order_status"))) == F.lit("delivered")
         seen = bt.new_keys(rows.select("day", "order_id"), f"{folder}/orders", batch_id)
         done = bt.new_keys(rows.where(delivered).select("day", "order_id"), f"{folder}/delivered", batch_id)
         zero = F.lit(0).cast("long")
@@ -141,7 +136,7 @@ def _fold_daily_orders(folder: str):
             .unionByName(seen.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), zero.alias("rows"), zero.alias("delivered")))
             .unionByName(done.groupBy("day").agg(zero.alias("orders"), zero.alias("rows"), F.count(F.lit(1)).alias("delivered")))
         )
-        previous = bt.latest_before(spark, f"{folder}/totals", batch_id)
+        previous = bt.snapshot_before(spark, f"{folder}/totals", batch_id)
         bt.write_batch(bt.fold_sums(previous, increment, ["day"]), f"{folder}/totals", batch_id)
 
     return handle
@@ -179,7 +174,7 @@ def daily_orders(spark: SparkSession, source: str, folder: str, max_files_per_tr
 
 
 def daily_orders_table(spark: SparkSession, folder: str) -> DataFrame:
-    totals = bt.latest_before(spark, f"{folder}/totals")
+    totals = bt.latest(spark, f"{folder}/totals")
     if totals is None:
         return spark.createDataFrame([], "day string, orders bigint, rows bigint, delivered bigint")
     return totals.select(
@@ -196,15 +191,8 @@ def _fold_orders(folder: str):
         keyed = batch.select("*", F.xxhash64(*[F.col(c) for c in batch.columns]).alias("row_id"))
         fresh = bt.new_keys(keyed, f"{folder}/versions", batch_id, ["order_id", "row_id"]).drop("row_id")
         increment = orders.merge_order_versions(fresh)
-        previous = bt.latest_before(spark, f"{folder}/state", batch_id)
-        if previous is None:
-            state = increment
-        else:
-            state = (
-                previous.unionByName(increment)
-                .groupBy("order_id")
-                .agg(F.max("best").alias("best"), F.sum("versions").cast("long").alias("versions"))
-            )
+        previous = bt.snapshot_before(spark, f"{folder}/state", batch_id)
+        state = increment if previous is None else orders.fold_order_state(previous, increment)
         bt.write_batch(state, f"{folder}/state", batch_id)
 
     return handle
@@ -219,7 +207,7 @@ def order_upsert(spark: SparkSession, source: str, folder: str, max_files_per_tr
 
 
 def current_orders_table(spark: SparkSession, folder: str) -> DataFrame:
-    state = bt.latest_before(spark, f"{folder}/state")
+    state = bt.latest(spark, f"{folder}/state")
     if state is None:
         raise ValueError(f"no current-orders table under {folder}")
     return orders.current_order_row(state)
@@ -228,6 +216,11 @@ def current_orders_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------- windowed revenue
 
 
+def _zone_less(instant: str) -> Column:
+    """An instant back to the zone-less time it was made from."""
+    return F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
+
 def hourly_revenue(
     spark: SparkSession,
     items_source: str,
@@ -238,13 +231,14 @@ def hourly_revenue(
 ) -> DataFrame:
     """Item revenue per purchase hour, each hour written once when the
     watermark (latest purchase time seen minus ``lateness``) passes its end.
-    Rows later than that are dropped by the watermark.
+    Rows later than that are dropped by the watermark; exact repeats count once.
 
     ``current_orders`` is a stored current-orders table (order_id,
     purchased_at); each streamed item takes its order's purchase time.
     """
-    items = read_stream(spark, items_source, max_files_per_trigger)
-    purchase = current_orders.select("order_id", F.col("purchased_at").cast("timestamp").alias("event_time"))
+    items = read_stream(spark, items_source, max_files_per_trigger).dropDuplicates()
+    seconds = elapsed_seconds(F.expr(EPOCH), "purchased_at")
+    purchase = current_orders.select("order_id", F.timestamp_seconds(seconds).alias("event_time"))
     hourly = (
         items.join(purchase, "order_id")
         .where(F.col("event_time").isNotNull())
@@ -255,8 +249,8 @@ def hourly_revenue(
             F.coalesce(F.sum(F.col("price").cast(MONEY)), F.lit(0).cast(MONEY)).alias("revenue"),
         )
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            _zone_less("window.start").alias("hour_start"),
+            _zone_less("window.end").alias("hour_end"),
             F.col("items").cast("long").alias("items"),
             F.col("revenue").cast("double").alias("revenue"),
         )
