@@ -117,6 +117,16 @@ def current_order_row(merged: DataFrame) -> DataFrame:
     )
 
 
+def current_order_times(clean_orders: DataFrame) -> DataFrame:
+    """Per order: its account and the times of its current row, the hand-over to
+    the carrier included."""
+    return merge_order_versions(clean_orders).select(
+        "order_id",
+        "best.customer_id",
+        *[parse_timestamp(F.col("best")[source]).alias(name) for name, source in ORDER_TIME_COLUMNS.items()],
+    )
+
+
 def latest_order_status(clean_orders: DataFrame) -> DataFrame:
     """One current row per order from distinct cleaned header rows."""
     return current_order_row(merge_order_versions(clean_orders))

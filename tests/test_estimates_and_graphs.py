@@ -143,3 +143,12 @@ def test_near_duplicates_against_all_pairs(spark, folder):
         assert pair in truth and j == pytest.approx(truth[pair])
     strong = [p for p, j in truth.items() if j >= 0.8]
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
+
+
+def test_a_message_repeated_thousands_of_times(spark):
+    """Made-up reviews: one message 2,000 times, and one near copy of it."""
+    words = [f"palavra{i}" for i in range(40)]
+    rows = [(f"r{i:05d}", "o", " ".join(words)) for i in range(2000)] + [("near", "o", " ".join(words[:-1])), ("other", "o", "outra coisa")]
+    df = spark.createDataFrame(rows, "review_id string, order_id string, review_comment_message string")
+    counts = similarity.near_duplicate_reviews(df).groupBy("jaccard").count().orderBy("jaccard").collect()
+    assert [r["count"] for r in counts] == [2000, 2000 * 1999 // 2]
