@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import measures as M
 from marketlake.functions.timestamps import delivery_time_days
-from marketlake.operators.cleaning import UNKNOWN, fill_named
+from marketlake.operators.cleaning import UNKNOWN, drop_undefined, fill_named
 from marketlake.operators.star import join_category, join_customer_region, with_null_keys_dropped
 
 FRAUD_FACTOR = 3
@@ -153,8 +153,7 @@ def category_performance_defined(
     gold: DataFrame, undefined: Iterable[str] = (UNKNOWN, "not_defined")
 ) -> DataFrame:
     """Category performance without the undefined categories."""
-    vals = list(undefined)
-    return category_performance(gold.where(~F.col("product_category_name").isin(vals)))
+    return category_performance(drop_undefined(gold, "product_category_name", undefined))
 
 
 def fact_fanout_check(

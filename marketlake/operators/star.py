@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.schemas import DIM_COLUMNS, ITEM_COLUMNS
+from marketlake.schemas import DIM_COLUMNS
 
 
 def dimension(clean: DataFrame, name: str) -> DataFrame:
@@ -128,9 +128,6 @@ def fact_order_details(items: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     return wide.select(*fact_columns(items, dims))
 
 
-ITEM_COLUMN_LIST = list(ITEM_COLUMNS)
-
-
 def with_null_keys_dropped(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows with a null in any grouping key are dropped before grouping."""
     cond = None

@@ -35,14 +35,6 @@ def build_dimensions(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: dimension(clean_table(raw[src]), name) for name, src in DIM_SOURCES.items()}
 
 
-def build_silver(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All eight silver tables as lazy plans (dimensions, then the fact)."""
-    dims = build_dimensions(raw)
-    items = clean_table(raw["order_items"])
-    dims["fact_order_details"] = fact_order_details(items, dims)
-    return dims
-
-
 def row_counts(spark: SparkSession, root: str, tables, layer: str | None = None) -> DataFrame:
     """Row count of each written table, read back from storage."""
     parts = []

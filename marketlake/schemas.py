@@ -83,42 +83,6 @@ DIM_SOURCES = {
     "dim_reviews": "order_reviews",
 }
 
-ITEM_COLUMNS = (
-    "order_id",
-    "order_item_id",
-    "product_id",
-    "seller_id",
-    "shipping_limit_date",
-    "price",
-    "freight_value",
-)
-
-# Natural keys of the raw tables, used by the quality reports.
-NATURAL_KEYS = {
-    "customers": ("customer_id",),
-    "order_headers": ("order_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "order_payments": ("order_id", "payment_sequential"),
-    "order_reviews": ("review_id", "order_id"),
-    "products": ("product_id",),
-    "sellers": ("seller_id",),
-    "product_costs": ("product_id", "updated_at"),
-    "geolocation": ("geolocation_zip_code_prefix",),
-}
-
-# Raw text columns that hold times as 'YYYY-MM-DD HH:MM:SS'.
-TIME_COLUMNS = {
-    "order_headers": (
-        "order_purchase_timestamp",
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-    ),
-    "order_items": ("shipping_limit_date",),
-    "order_reviews": ("review_creation_date", "review_answer_timestamp"),
-}
-
 # Declared types of the CSV exports; every column is nullable.
 _S, _L, _D = T.StringType(), T.LongType(), T.DoubleType()
 
