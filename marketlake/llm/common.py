@@ -52,7 +52,9 @@ def mark_members(
         marked = df.join(F.broadcast(keys), key == F.col(name), "left")
         return marked.select(*[df[c] for c in df.columns], F.col(name).isNotNull().alias(flag))
     salt, other = free_name(df, "member_salt"), free_name(df, "key_salt")
-    spread = df.withColumn(salt, F.floor(F.rand(7) * salts).cast("int"))
+    # A hash, not a random number: a task that runs again must deal alike.
+    hashed = F.xxhash64(*[df[c] for c, kind in df.dtypes if "map<" not in kind and kind != "variant"])
+    spread = df.withColumn(salt, F.pmod(hashed, F.lit(salts)).cast("int"))
     repeated = keys.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     marked = spread.join(repeated, (key == F.col(name)) & (F.col(salt) == F.col(other)), "left")
     return marked.select(*[spread[c] for c in df.columns], F.col(name).isNotNull().alias(flag))
