@@ -80,29 +80,33 @@ def _region_partials(region_fact: DataFrame, late_days: int) -> DataFrame:
     )
 
 
-def _by_region(gold: DataFrame, dim_customers: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+def region_totals(gold: DataFrame, dim_customers: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per buyer state, city and product: the sums behind the regional sales and
+    delivery reports, so that a job that makes both needs one pass."""
     keys = ["customer_state", "customer_city", "product_id"]
     partial = _region_partials(gold.where(F.col("product_id").isNotNull()), late_days)
     joined = join_customer_region(partial, dim_customers)
-    return with_null_keys_dropped(joined, keys).groupBy(*keys)
+    return with_null_keys_dropped(joined, keys).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("n_items", "value", "days_sum", "days_n", "late_n")]
+    )
 
 
-def regional_sales(gold: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def regional_sales(totals: DataFrame) -> DataFrame:
     """Per buyer state, city and product: fact rows sold and their value."""
-    return _by_region(gold, dim_customers).agg(
-        F.sum("n_items").cast("long").alias("regional_sales_volume"),
-        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("regional_sales_value"),
+    return totals.select(
+        "customer_state", "customer_city", "product_id",
+        F.col("n_items").cast("long").alias("regional_sales_volume"),
+        F.coalesce(F.col("value").cast("double"), F.lit(0.0)).alias("regional_sales_value"),
     )
 
 
-def delivery_analysis(gold: DataFrame, dim_customers: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Per buyer state, city and product: mean delivery days and the share
-    of rows delivered in more than ``late_days`` days (0 without days)."""
-    return _by_region(gold, dim_customers, late_days).agg(
-        M.ratio(F.sum("days_sum"), F.sum("days_n")).alias("average_delivery_time"),
-        F.coalesce(M.ratio(F.sum("late_n"), F.sum("days_n")), F.lit(0.0)).alias(
-            "delivery_delay_rate"
-        ),
+def delivery_analysis(totals: DataFrame) -> DataFrame:
+    """Per buyer state, city and product: mean delivery days and the share of
+    rows delivered later than the totals' limit (0 without days)."""
+    return totals.select(
+        "customer_state", "customer_city", "product_id",
+        M.ratio(F.col("days_sum"), F.col("days_n")).alias("average_delivery_time"),
+        F.coalesce(M.ratio(F.col("late_n"), F.col("days_n")), F.lit(0.0)).alias("delivery_delay_rate"),
     )
 
 

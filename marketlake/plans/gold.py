@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import reports
 from marketlake.plans.silver import row_counts
-from marketlake.sources.tables import read_table, write_table
+from marketlake.sources.tables import read_table, shared_folder, write_table
 
 GOLD_TABLES = (
     "product_performance",
@@ -19,14 +19,17 @@ GOLD_TABLES = (
 
 
 def build_gold(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> dict[str, DataFrame]:
-    """The six reports as lazy plans over one silver snapshot."""
+    """The six reports as lazy plans over one silver snapshot.  The totals that
+    two of them share are stored first."""
     gold = reports.gold_fact(fact)
+    shared_folder(fact.sparkSession)
+    regions = reports.region_totals(gold, dim_customers).checkpoint()
     return {
         "product_performance": reports.product_performance(gold, dim_products),
-        "regional_sales": reports.regional_sales(gold, dim_customers),
+        "regional_sales": reports.regional_sales(regions),
         "payment_analysis": reports.payment_analysis(gold),
         "fraud_analysis": reports.fraud_analysis(gold),
-        "delivery_analysis": reports.delivery_analysis(gold, dim_customers),
+        "delivery_analysis": reports.delivery_analysis(regions),
         "category_performance": reports.category_performance(gold),
     }
 

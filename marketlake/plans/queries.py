@@ -158,7 +158,7 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regional_sales(spark: SparkSession, root: str) -> DataFrame:
-    return reports.regional_sales(_gold_fact(spark, root), _dim(spark, root, "dim_customers"))
+    return reports.regional_sales(reports.region_totals(_gold_fact(spark, root), _dim(spark, root, "dim_customers")))
 
 
 def payment_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +170,7 @@ def fraud_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.delivery_analysis(_gold_fact(spark, root), _dim(spark, root, "dim_customers"))
+    return reports.delivery_analysis(reports.region_totals(_gold_fact(spark, root), _dim(spark, root, "dim_customers")))
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
