@@ -22,6 +22,7 @@ import heapq
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +35,7 @@ from marketlake.llm.packing import byte_letters
 
 LONG_WORD = 100
 KNOWN_WORDS = 400_000
+TEXTS_AT_ONCE = 500
 _NO_PAIR = 1 << 40
 
 
@@ -168,12 +170,15 @@ def decode(ids: Column, definition: str) -> Column:
 
 def round_trip(text: Column, definition: str) -> Column:
     """A struct with the ids of a text column and what they decode to.  One
-    worker does both, so the ids are not sent to a second one."""
+    worker does both, so the ids are not sent to a second one, and it hands on
+    ``TEXTS_AT_ONCE`` results at a time to keep few of them in memory."""
 
     @pandas_udf("ids binary, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = load_encoder(definition)
-        ids = [encoder.encode(text) for text in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(part) for part in ids]})
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = [encoder.encode(text) for text in texts.iloc[start : start + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(part) for part in ids]})
 
     return both(text)
