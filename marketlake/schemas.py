@@ -134,6 +134,30 @@ CSV_SCHEMAS = {
         ("payment_installments", _L),
         ("payment_value", _D),
     ),
+    "products": _struct(
+        ("product_id", _S),
+        ("product_category_name", _S),
+        ("product_name_lenght", _L),
+        ("product_description_lenght", _L),
+        ("product_photos_qty", _L),
+        ("product_weight_g", _L),
+        ("product_length_cm", _L),
+        ("product_height_cm", _L),
+        ("product_width_cm", _L),
+    ),
+    "sellers": _struct(
+        ("seller_id", _S),
+        ("seller_zip_code_prefix", _L),
+        ("seller_city", _S),
+        ("seller_state", _S),
+    ),
+    "geolocation": _struct(
+        ("geolocation_zip_code_prefix", _L),
+        ("geolocation_lat", _D),
+        ("geolocation_lng", _D),
+        ("geolocation_city", _S),
+        ("geolocation_state", _S),
+    ),
 }
 
 # Landed CSV base names and the typed table each one becomes.

@@ -42,7 +42,7 @@ def _missing(c: Column) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
-def _typed(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_field(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, ok) of one text field for the declared type."""
     if isinstance(dtype, T.LongType):
         d = c.try_cast("decimal(38,10)")
@@ -115,7 +115,7 @@ def read_records(spark: SparkSession, root: str, file_name: str, table: str, lan
         .join(landed.where(F.col("file_name") == file_name).select("archive_id").distinct(), "archive_id", "left_semi")
     )
     records = files.mapInPandas(parse, "archive_id long, record long, raw string, whole boolean, fields array<string>")
-    typed = [_typed(F.get("fields", F.lit(i)), f.dataType) for i, f in enumerate(schema.fields)]
+    typed = [typed_field(F.get("fields", F.lit(i)), f.dataType) for i, f in enumerate(schema.fields)]
     ok = F.col("whole")
     for _, fits in typed:
         ok = ok & fits
