@@ -70,6 +70,14 @@ def product_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
             return labels, order_label
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, label) for every node of ``links`` (a, b): label is the smallest
+    node of its component.  Each link counts as an order of two products."""
+    ends = F.explode(F.array("a", "b")).alias("product_id")
+    edges = _checkpoint(links.select(F.col("a").alias("order_id"), ends).distinct())
+    return product_components(edges)[0].withColumnRenamed("product_id", "node")
+
+
 def co_purchase_components(items: DataFrame) -> DataFrame:
     """Per product of ``items``: component_id (its component's smallest
     product_id), component_size (products) and orders (distinct orders with

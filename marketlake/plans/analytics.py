@@ -137,6 +137,11 @@ def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_reviews(I.dim(spark, root, "dim_reviews"))
 
 
+def near_duplicate_review_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which reviews carry copies or near copies of one message."""
+    return similarity.near_duplicate_review_groups(I.dim(spark, root, "dim_reviews"))
+
+
 def _order_features(spark: SparkSession, root: str) -> DataFrame:
     return models.order_features(
         I.current_orders(spark, root),

@@ -114,11 +114,11 @@ def test_components_settle_on_a_long_chain(spark):
     assert got == _components(rows)
 
 
-def _shingles(text):
+def _shingles(text, k=3):
     words = text.split()
-    if len(words) < 3:
+    if len(words) < k:
         return frozenset([" ".join(words)])
-    return frozenset(" ".join(words[i : i + 3]) for i in range(len(words) - 2))
+    return frozenset(" ".join(words[i : i + k]) for i in range(len(words) - k + 1))
 
 
 def test_near_duplicates_against_all_pairs(spark, folder):
@@ -152,3 +152,36 @@ def test_a_message_repeated_thousands_of_times(spark):
     df = spark.createDataFrame(rows, "review_id string, order_id string, review_comment_message string")
     counts = similarity.near_duplicate_reviews(df).groupBy("jaccard").count().orderBy("jaccard").collect()
     assert [r["count"] for r in counts] == [2000, 2000 * 1999 // 2]
+
+
+def test_near_duplicate_groups_against_all_pairs(spark, folder):
+    dim = I.dim(spark, folder, "dim_reviews").where("review_comment_message != 'desconhecido'")
+    # Made-up near copies of the given messages, and copies of those.
+    more = dim.selectExpr(
+        "concat(review_id, 'x') as review_id", "order_id",
+        "regexp_replace(review_comment_message, '[^ ]+$', 'fim') as review_comment_message",
+    )
+    dim = dim.select(*more.columns).unionByName(more).unionByName(more.selectExpr("concat(review_id, 'y') as review_id", "order_id", "review_comment_message"))
+    docs = {(r[0], r[1]): _shingles(r[2], 5) for r in dim.collect() if r[2].strip()}
+    members = collections.defaultdict(list)
+    for key, message in docs.items():
+        members[message].append(key)
+    by_shingle = collections.defaultdict(list)
+    for message in members:
+        for shingle in message:
+            by_shingle[shingle].append(message)
+    group = {message: [message] for message in members}
+    for messages in by_shingle.values():
+        for a, b in itertools.combinations(messages, 2):
+            if group[a] is not group[b] and len(a & b) >= 0.8 * len(a | b):
+                group[a].extend(group[b])
+                for message in group[b]:
+                    group[message] = group[a]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in similarity.near_duplicate_review_groups(dim).collect()}
+    wanted = {}
+    for messages in group.values():
+        keys = [k for m in messages for k in members[m]]
+        for key in keys:
+            wanted[key] = (*min(keys), len(keys), len(messages))
+    assert got == wanted
+    assert any(w[3] > 1 for w in wanted.values())
