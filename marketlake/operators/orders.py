@@ -247,15 +247,6 @@ def late_vs_estimate(clean_orders: DataFrame, dim_customers: DataFrame) -> DataF
     )
 
 
-def fold_order_state(state: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge two order states (order_id, best and versions, as
-    ``merge_order_versions`` returns) that share no version.
-
-    The maximum and the count are both associative, so folding batches in any
-    order or grouping gives the state of merging all rows at once.
-    """
-    return (
-        state.unionByName(fresh)
-        .groupBy("order_id")
-        .agg(F.max("best").alias("best"), F.sum("versions").cast("long").alias("versions"))
-    )
+def fold_order_states(states: DataFrame) -> DataFrame:
+    """One state per order from the states of several batches of rows."""
+    return states.groupBy("order_id").agg(F.max("best").alias("best"), F.sum("versions").alias("versions"))

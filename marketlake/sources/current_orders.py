@@ -4,10 +4,10 @@ Every merge writes one numbered batch below the table folder, in this order:
 
 * ``versions``: the header rows that no earlier batch had, so that a replayed
   row is recognised and skipped;
-* ``state``: per order the best version so far and the number of versions;
+* ``state``: per order of those rows, the best version and how many there are;
 * ``commits``: one row that makes the batch count.
 
-A merge that stops before its commit leaves a batch that nobody reads and that
+A merge writes only what it adds; reading folds all batches.  A merge that stops before its commit leaves a batch that nobody reads and that
 the next merge writes again whole.  Committed batches are never rewritten, and
 one that is missing raises instead of passing for an empty table.  Replaying a
 batch finds nothing new and commits nothing.
@@ -41,10 +41,7 @@ def upsert(clean_batch: DataFrame, folder: str) -> None:
     fresh = bt.new_keys(keyed, f"{folder}/versions", number, ["order_id", "row_id"])
     if number and fresh.isEmpty():
         return
-    state = orders.merge_order_versions(fresh.drop("row_id"))
-    if number:
-        state = orders.fold_order_state(bt.snapshot_before(spark, f"{folder}/state", number), state)
-    bt.write_batch(state, f"{folder}/state", number)
+    bt.write_part(orders.merge_order_versions(fresh.drop("row_id")), f"{folder}/state", number)
     bt.write_batch(spark.range(1), f"{folder}/commits", number)
 
 
@@ -53,4 +50,5 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     number = committed(spark, folder)
     if not number:
         raise ValueError(f"no current-orders table under {folder}")
-    return orders.current_order_row(bt.snapshot_before(spark, f"{folder}/state", number))
+    states = spark.read.parquet(*[bt.batch_folder(f"{folder}/state", i) for i in range(number)])
+    return orders.current_order_row(orders.fold_order_states(states))

@@ -9,8 +9,9 @@ neither loses nor repeats a row.
 
 * a *key log* holds, per batch, the keys first seen in that batch; a key
   is new when no earlier batch logged it;
-* a *snapshot* holds, per batch, the whole result table after that batch;
-  the current table is the snapshot of the latest batch.
+* a *parts* table holds, per batch, what that batch adds to the result; the
+  result folds the parts of all batches.  A batch writes as much as its own
+  rows need, however large the table has grown.
 """
 
 from __future__ import annotations
@@ -57,26 +58,21 @@ def new_keys(keys: DataFrame, table: str, batch_id: int, columns: Sequence[str]
     return write_batch(fresh, table, batch_id)
 
 
-def snapshot_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The snapshot that the batch before ``batch_id`` wrote; None for the first
-    batch.  A missing snapshot raises."""
-    return None if batch_id == 0 else spark.read.parquet(batch_folder(table, batch_id - 1))
+def write_part(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write what ``batch_id`` adds to the result.  Raises when the part of the
+    batch before is gone."""
+    if batch_id:
+        df.sparkSession.read.schema(df.schema).parquet(batch_folder(table, batch_id - 1))
+    write_batch(df, table, batch_id)
 
 
-def latest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The snapshot of the latest batch; None when no batch ever ran."""
+def parts(spark: SparkSession, table: str) -> DataFrame | None:
+    """The parts of all batches; None when no batch ever ran."""
     if not path_exists(spark, table):
         return None
-    df = spark.read.option("basePath", table).parquet(table)
-    last = df.agg(F.max(BATCH)).first()[0]
-    return df.where(F.col(BATCH) == last).drop(BATCH)
-
-
-def fold_sums(previous: DataFrame | None, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``increment`` to ``previous`` column by column, per key; keys in
-    only one side keep their values.  Sums keep the increment's column types,
-    so every batch's snapshot has the same schema."""
-    types = dict(increment.dtypes)
-    measures = [c for c in increment.columns if c not in keys]
-    both = increment if previous is None else previous.select(*keys, *measures).unionByName(increment.select(*keys, *measures))
-    return both.groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in measures])
+    return spark.read.option("basePath", table).parquet(table).drop(BATCH)
+
+
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key, in the columns' own types."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in rows.dtypes if c not in keys])

@@ -64,7 +64,6 @@ def _run(stream: DataFrame, folder: str, handle) -> None:
 
 def _fold_product_sales(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = bt.write_batch(batch, f"{folder}/rows", batch_id)
         pairs = bt.new_keys(rows.select("product_id", "order_id"), f"{folder}/pairs", batch_id)
         increment = (
@@ -82,8 +81,7 @@ def _fold_product_sales(folder: str):
                 )
             )
         )
-        previous = bt.snapshot_before(spark, f"{folder}/totals", batch_id)
-        bt.write_batch(bt.fold_sums(previous, increment, ["product_id"]), f"{folder}/totals", batch_id)
+        bt.write_part(bt.summed(increment, ["product_id"]), f"{folder}/totals", batch_id)
 
     return handle
 
@@ -109,10 +107,10 @@ def running_product_sales(
 
 
 def product_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    totals = bt.latest(spark, f"{folder}/totals")
+    totals = bt.parts(spark, f"{folder}/totals")
     if totals is None:
         return spark.createDataFrame([], "product_id string, items bigint, revenue double, orders bigint")
-    return totals.select(
+    return bt.summed(totals, ["product_id"]).select(
         "product_id",
         F.col("items").cast("long"),
         F.col("revenue").cast("double"),
@@ -125,7 +123,6 @@ def product_sales_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fold_daily_orders(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = bt.write_batch(batch, f"{folder}/rows", batch_id)
         delivered = F.lower(trimmed(F.col("order_status"))) == F.lit("delivered")
         seen = bt.new_keys(rows.select("day", "order_id"), f"{folder}/orders", batch_id)
@@ -136,8 +133,7 @@ def _fold_daily_orders(folder: str):
             .unionByName(seen.groupBy("day").agg(F.count(F.lit(1)).alias("orders"), zero.alias("rows"), zero.alias("delivered")))
             .unionByName(done.groupBy("day").agg(zero.alias("orders"), zero.alias("rows"), F.count(F.lit(1)).alias("delivered")))
         )
-        previous = bt.snapshot_before(spark, f"{folder}/totals", batch_id)
-        bt.write_batch(bt.fold_sums(previous, increment, ["day"]), f"{folder}/totals", batch_id)
+        bt.write_part(bt.summed(increment, ["day"]), f"{folder}/totals", batch_id)
 
     return handle
 
@@ -174,10 +170,10 @@ def daily_orders(spark: SparkSession, source: str, folder: str, max_files_per_tr
 
 
 def daily_orders_table(spark: SparkSession, folder: str) -> DataFrame:
-    totals = bt.latest(spark, f"{folder}/totals")
+    totals = bt.parts(spark, f"{folder}/totals")
     if totals is None:
         return spark.createDataFrame([], "day string, orders bigint, rows bigint, delivered bigint")
-    return totals.select(
+    return bt.summed(totals, ["day"]).select(
         "day", F.col("orders").cast("long"), F.col("rows").cast("long"), F.col("delivered").cast("long")
     )
 
@@ -187,13 +183,9 @@ def daily_orders_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fold_orders(folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         keyed = batch.select("*", F.xxhash64(*[F.col(c) for c in batch.columns]).alias("row_id"))
         fresh = bt.new_keys(keyed, f"{folder}/versions", batch_id, ["order_id", "row_id"]).drop("row_id")
-        increment = orders.merge_order_versions(fresh)
-        previous = bt.snapshot_before(spark, f"{folder}/state", batch_id)
-        state = increment if previous is None else orders.fold_order_state(previous, increment)
-        bt.write_batch(state, f"{folder}/state", batch_id)
+        bt.write_part(orders.merge_order_versions(fresh), f"{folder}/state", batch_id)
 
     return handle
 
@@ -207,10 +199,10 @@ def order_upsert(spark: SparkSession, source: str, folder: str, max_files_per_tr
 
 
 def current_orders_table(spark: SparkSession, folder: str) -> DataFrame:
-    state = bt.latest(spark, f"{folder}/state")
+    state = bt.parts(spark, f"{folder}/state")
     if state is None:
         raise ValueError(f"no current-orders table under {folder}")
-    return orders.current_order_row(state)
+    return orders.current_order_row(orders.fold_order_states(state))
 
 
 # ---------------------------------------------------- windowed revenue
