@@ -13,7 +13,8 @@ Words repeat, so each worker keeps the ids of up to ``KNOWN_WORDS`` words.
 Token ids travel as binary: little-endian unsigned 32-bit integers.
 
 Defined results: null counts as empty and gives no ids; the strings of special
-tokens give their own ids wherever they stand in a text.
+tokens give their own ids wherever they stand in a text.  Letters are those of
+the Unicode version that the ``regex`` package knows.
 """
 
 from __future__ import annotations
