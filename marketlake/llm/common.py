@@ -35,6 +35,33 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def kept_rows(docs: DataFrame, id_column: str, text_column: str, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` keeps: one for each kept (doc_id, key).
+
+    ``verdicts`` has doc_id, key and kept for every row of ``docs``; the column
+    ``key`` computes the same key from ``docs``.  An id that stands in one row
+    decides by itself.  Rows that share an id or have none are told apart by
+    their key, and of those that agree in both the longest text stays."""
+    verdicts = materialise(verdicts)
+    unclear = materialise(verdicts.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
+    dropped = verdicts.where("not kept and doc_id is not null").select(F.col("doc_id").alias(id_column))
+    named = docs.where(F.col(id_column).isNotNull())
+    once = named.join(dropped, id_column, "left_anti")
+    if unclear.isEmpty():
+        return once.select(*docs.columns)
+    several = unclear.where("doc_id is not null").select(F.col("doc_id").alias(id_column))
+    once = once.join(several, id_column, "left_anti").select(*docs.columns)
+    rest = named.join(several, id_column, "left_semi").select(*docs.columns).union(docs.where(F.col(id_column).isNull()))
+    stays = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key")).distinct()
+    first = (
+        rest.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("doc_id"), key.alias("key"))
+        .groupBy("doc_id", "key")
+        .agg(F.max_by("row", F.char_length(F.coalesce(F.col("row")[text_column], F.lit("")))).alias("row"))
+        .join(stays, (F.col("key") == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    )
+    return once.union(first.select("row.*"))
+
+
 def mark_members(
     df: DataFrame, key: Column, keys: DataFrame, flag: str, broadcast_keys: int = BROADCAST_KEYS, salts: int = 64
 ) -> DataFrame:

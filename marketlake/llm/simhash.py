@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from marketlake.llm.common import materialise
+from marketlake.llm.common import kept_rows, materialise
 from marketlake.llm.components import components
 
 BITS = 64
@@ -137,17 +137,23 @@ def fingerprint_links(codes: DataFrame, radius: int) -> DataFrame:
     return meetings.select(F.explode("around").alias("a"), "b").where("a != b").distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, radius: int = 2
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and
-    component_id, the smallest id reachable over links."""
+def _placed(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, code) of every row, and (code, first_id, root) of every distinct
+    fingerprint: its smallest id and the fingerprint that names its component."""
     coded = materialise(
         docs.select(F.col(id_column).alias("doc_id"), fingerprint_column(F.col(text_column), shingle_words).alias("code"))
     )
     firsts = materialise(coded.groupBy("code").agg(F.min("doc_id").alias("first_id")))
     roots = components(fingerprint_links(firsts.select("code"), radius)).withColumnRenamed("node", "code")
-    placed = firsts.join(roots, "code", "left").select("code", "first_id", F.coalesce("root", "code").alias("root"))
+    return coded, firsts.join(roots, "code", "left").select("code", "first_id", F.coalesce("root", "code").alias("root"))
+
+
+def near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and
+    component_id, the smallest id reachable over links."""
+    coded, placed = _placed(docs, id_column, text_column, shingle_words, radius)
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_code = placed.join(smallest, "root").select("code", "component_id")
     return coded.join(by_code, "code").select(
@@ -155,10 +161,17 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` but those whose component holds a smaller id.
-
-    Rows without an id cannot be named in a component and stay."""
-    dropped = near_duplicates(docs, id_column, text_column, **options).where("doc_id != component_id")
-    dropped = materialise(dropped.select(F.col("doc_id").alias(id_column)).distinct())
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, radius: int = 2
+) -> DataFrame:
+    """One row of each component, with all its columns: that of the smallest id.
+
+    Rows that share an id or have none are told apart by their fingerprint."""
+    coded, placed = _placed(docs, id_column, text_column, shingle_words, radius)
+    order = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "code")
+    leaders = placed.groupBy("root").agg(F.min(order).alias("leader"))
+    by_code = placed.join(leaders, "root").select("code", "first_id", (F.col("code") == F.col("leader.code")).alias("leads"))
+    verdicts = coded.join(by_code, "code").select(
+        "doc_id", F.col("code").alias("key"), (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("kept")
+    )
+    return kept_rows(docs, id_column, text_column, fingerprint_column(F.col(text_column), shingle_words), verdicts)
