@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import WHITE_SPACE, materialise
+from marketlake.llm.common import WHITE_SPACE, kept_rows, materialise
 
 #: A digest with at least this share of all rows is salted.
 HOT_SHARE = 0.001
@@ -90,25 +90,8 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
-
-    Rows without an id cannot be told apart by one and always stay.  Rows
-    that repeat an id with an equal text are reduced to one."""
-    groups = materialise(duplicate_groups(docs, id_column, text_column).where(F.col("doc_id").isNotNull()))
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(id_column))
-    stays = groups.where("kept").select("doc_id", "text_sha256").distinct()
-    # Ids are expected once; those that several rows carry are settled by text.
-    several = materialise(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias(id_column)))
-    if several.isEmpty():
-        return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
-    repeated = docs.join(several, id_column, "left_semi")
-    digest = F.sha2(normalised(F.col(text_column)), 256)
-    first = (
-        repeated.select(F.struct(*repeated.columns).alias("row"), F.col(id_column).alias("doc_id"), digest.alias("text_sha256"))
-        .join(stays, ["doc_id", "text_sha256"], "left_semi")
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.max_by("row", F.char_length(F.coalesce(F.col("row")[text_column], F.lit("")))).alias("row"))
-        .select("row.*")
-    )
-    once = docs.join(dropped, id_column, "left_anti").join(several, id_column, "left_anti")
-    return once.select(*docs.columns).unionByName(first.select(*docs.columns))
+    """One row of each group of equal texts, with all its columns.
+
+    Rows that share an id or have none are told apart by their text."""
+    groups = duplicate_groups(docs, id_column, text_column).select("doc_id", F.col("text_sha256").alias("key"), "kept")
+    return kept_rows(docs, id_column, text_column, F.sha2(normalised(F.col(text_column)), 256), groups)
