@@ -1,16 +1,18 @@
 """Licences of files, from their notices and from the directories above them.
 
-A file's notice is every line of it that speaks of a licence; a licence file
-that has such a line is also a notice as a whole.  Notices and the known licence
-texts become sparse TF-IDF vectors, and the file takes the licence whose text
-has the highest cosine, if that reaches ``min_cosine``.  A file without a
-licence of its own inherits the one of the nearest directory above it that
-holds a licence file.
-
-Only the words of the known texts need a place in the vectors' product.  They
-are few however many files there are, so their weights are broadcast.  Any
-other word of a notice counts in its length with the weight of a word that no
-other notice has.  Directories are matched as distinct paths, not per file.
+A file's notice is every line of it that speaks of a licence, with and without
+the lines next to them.  Each of these lines is also a notice by itself, and so
+is the whole text of a licence file that has one.  Notices and the known licence texts become sparse TF-IDF
+vectors, and a notice has the licence whose text has the highest cosine, if that
+reaches ``min_cosine``.  The file takes the licence of its widest notice that has
+one: whole text, lines with their neighbours, lines alone, single line.  A file without a licence of its own
+inherits the one of the nearest directory above it that holds a licence file.
+
+Document frequencies are those among the known texts, and statements of who
+holds the copyright are left out.  So a file's licence depends on its own text
+alone, not on the names in it or on the files scanned with it.  The known texts
+are few however many files there are, so their weights are broadcast.
+Directories are matched as distinct paths, not per file.
 
 Everything is built-in functions and joins.
 
@@ -28,6 +30,11 @@ from marketlake.llm.common import materialise
 
 MIN_COSINE = 0.6
 NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|warrant(y|ies)|redistribut|permission is hereby|public domain|CC BY"
+#: Who holds the copyright since when, up to the end of the line or of the statement.
+COPYRIGHT = (
+    r"(?i)(?:\bcopyright\b|©|\(c\))[ \t:,]*(?:\(c\)|©|copyright|\d{4}|by\b|<year>|\[yyyy\]|the [^\n]*?authors)[^\n]*?"
+    r"(?=\n|$|\b(?:licen[cs]ed|released|distributed|dedicated|permission|redistribution|spdx|use of|this)\b)"
+)
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 #: Notices as they stand in files, by SPDX identifier.
@@ -57,62 +64,60 @@ def known_notices(spark: SparkSession) -> DataFrame:
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """The words of a text without its copyright statements."""
+    return F.filter(F.split(F.lower(F.regexp_replace(text, COPYRIGHT, " ")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def notices_of(path: Column, text: Column) -> Column:
-    """An array of a file's notices: its lines that speak of a licence, and for
-    a licence file its whole text too; null when no line does."""
-    lines = F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_LINE)), "\n")
-    return F.when(text.rlike(NOTICE_LINE), F.when(path.rlike(LICENSE_FILE), F.array(lines, text)).otherwise(F.array(lines)))
-
-
-def _weights(notices: DataFrame, templates: DataFrame) -> tuple[DataFrame, float]:
-    """Per word of the known texts its inverse document frequency over all
-    notices, and that of a word seen once."""
-    vocabulary = templates.select(F.explode(words(F.col("text"))).alias("word")).distinct()
-    total = notices.count()
-    seen = (
-        notices.select(F.explode(F.array_distinct("words")).alias("word"))
-        .join(F.broadcast(vocabulary), "word", "left_semi")
-        .groupBy("word")
-        .count()
-    )
-    rarity = F.log((1 + total) / (1 + F.coalesce("count", F.lit(0)))) + 1
-    return materialise(vocabulary.join(seen, "word", "left").select("word", rarity.alias("idf"))), F.log(F.lit((1 + total) / 2)) + 1
+    """An array of a file's notices (breadth, notice), the widest with breadth 0:
+    for a licence file its whole text, then all lines that speak of a licence,
+    with and without the lines next to them, then each of them; null when no
+    line does."""
+    every = F.split(text, "\n")
+    lines = F.filter(every, lambda line: line.rlike(NOTICE_LINE))
+    # A wrapped sentence can have its version on a line that names no licence.
+    beside = F.zip_with(F.concat(F.array(F.lit("")), every), F.slice(every, 2, F.size(every)), lambda above, below: F.concat_ws("\n", above, below))
+    passage = F.zip_with(every, beside, lambda line, near: F.when(F.concat_ws("\n", line, near).rlike(NOTICE_LINE), line))
+    notice = lambda breadth, words: F.struct(F.lit(breadth).alias("breadth"), words.alias("notice"))
+    whole = F.when(path.rlike(LICENSE_FILE), F.array(notice(0, text))).otherwise(F.array())
+    joined = F.array(notice(1, F.array_join(passage, "\n")), notice(2, F.array_join(lines, "\n")))
+    single = F.transform(F.array_distinct(lines), lambda line: notice(3, line))
+    return F.when(text.rlike(NOTICE_LINE), F.concat(whole, joined, single))
+
+
+def _weighted(terms: DataFrame, weights: DataFrame, rarest: Column, *keys: str) -> DataFrame:
+    """(keys, word, weight) of the words of each text; a word that no known text
+    has weighs as the rarest."""
+    counted = terms.groupBy(*keys, "word").count().join(F.broadcast(weights), "word", "left")
+    return counted.select(*keys, "word", ((1 + F.log("count")) * F.coalesce("idf", rarest)).alias("weight"))
 
 
 def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(path, license, cosine) of the files whose notice matches a known text.
+    """(path, license, cosine) of the files with a notice that matches a known text.
 
     ``files`` has path and text; ``templates`` has license and text, and must be
     small enough for every executor."""
-    found = files.select("path", F.explode(notices_of(F.col("path"), F.col("text"))).alias("notice"))
-    notices = materialise(found.select("path", F.sha2("notice", 256).alias("notice"), words(F.col("notice")).alias("words")))
-    weights, rare = _weights(notices, templates)
-    vectors = (
-        templates.withColumn("template", F.monotonically_increasing_id())
-        .select("license", "template", F.explode(words(F.col("text"))).alias("word"))
-        .groupBy("license", "template", "word")
-        .count()
-        .join(weights, "word")
-        .select("license", "template", "word", (F.col("count") * F.col("idf")).alias("weight"))
+    found = files.where("path is not null").select("path", F.inline(notices_of(F.col("path"), F.col("text"))))
+    notices = materialise(found.select("path", "breadth", F.sha2("notice", 256).alias("notice"), words(F.col("notice")).alias("words")))
+    known_words = materialise(
+        templates.withColumn("template", F.monotonically_increasing_id()).select("license", "template", F.explode(words(F.col("text"))).alias("word"))
     )
+    total = templates.count()
+    weights = materialise(
+        known_words.groupBy("word")
+        .agg(F.countDistinct("template").alias("texts"))
+        .select("word", (F.log((1 + total) / (1 + F.col("texts"))) + 1).alias("idf"))
+    )
+    rarest = F.log(F.lit(1.0 + total)) + 1
+    vectors = _weighted(known_words, weights, rarest, "license", "template")
     lengths = vectors.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    known = (
+    known = materialise(
         vectors.join(lengths, "template")
         .groupBy("word")
         .agg(F.collect_list(F.struct("license", "template", (F.col("weight") / F.col("length")).alias("share"))).alias("uses"))
     )
     # Equal notices are compared once.
-    terms = (
-        notices.dropDuplicates(["notice"])
-        .select("notice", F.explode("words").alias("word"))
-        .groupBy("notice", "word")
-        .count()
-        .join(F.broadcast(weights), "word", "left")
-        .select("notice", "word", (F.col("count") * F.coalesce("idf", rare)).alias("weight"))
-    )
+    terms = _weighted(notices.dropDuplicates(["notice"]).select("notice", F.explode("words").alias("word")), weights, rarest, "notice")
     sizes = terms.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
         terms.join(F.broadcast(known), "word")
@@ -127,8 +132,12 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
         .agg(F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("best"))
         .where(-F.col("best.less") >= min_cosine)
     )
-    return notices.select("path", "notice").join(best, "notice").select(
-        "path", "best.license", (-F.col("best.less")).alias("cosine")
+    return (
+        notices.select("path", "breadth", "notice")
+        .join(best, "notice")
+        .groupBy("path")
+        .agg(F.min(F.struct("breadth", "best")).alias("first"))
+        .select("path", "first.best.license", (-F.col("first.best.less")).alias("cosine"))
     )
 
 
@@ -166,9 +175,7 @@ def scan_licenses(
     (the file that states it) and cosine (null when inherited)."""
     files = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     templates = known_notices(files.sparkSession) if templates is None else templates
-    own = materialise(match_notices(files, templates, min_cosine).where("path is not null").groupBy("path").agg(
-        F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("own")
-    ).select("path", "own.license", (-F.col("own.less")).alias("cosine")))
+    own = materialise(match_notices(files, templates, min_cosine))
     licensed = (
         own.where(F.col("path").rlike(LICENSE_FILE))
         .groupBy(directory(F.col("path")).alias("directory"))

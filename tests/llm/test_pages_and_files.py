@@ -83,6 +83,22 @@ def test_licenses_of_files_and_directories(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_license_depends_on_neither_names_nor_other_files(spark):
+    files = [
+        ("a.c", "/* Copyright 2021 Acme Inc. */\n// Licensed under the Apache License, Version 2.0."),
+        ("b.c", "# Copyright (c) 1999-2004 Jane Roe and others. Released under the MIT License."),
+        ("c.c", "Licensed under CC BY 4.0.\nA driver's license of another kind is shown to the officer at the gate."),
+    ]
+    many = files + [(f"d{i}.c", f"Copyright {i} Firm{i} Inc.\nThe license number of car {i} is {i * 7}.") for i in range(3000)]
+    few, among = (
+        {r.path: (r.license, r.cosine) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+        for rows in (files, many)
+    )
+    assert {path: found[0] for path, found in few.items()} == {"a.c": "Apache-2.0", "b.c": "MIT", "c.c": "CC-BY-4.0"}
+    assert {path: found for path, found in among.items() if path in few} == few
+    assert {found for path, found in among.items() if path not in few} == {(None, None)}
+
+
 def test_slots_are_shared_evenly_and_stay():
     shards = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(shards, 1009), sharding.fill_table(shards[:-1], 1009)
