@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 from itertools import product
 
@@ -99,6 +100,24 @@ def test_license_depends_on_neither_names_nor_other_files(spark):
     assert {found for path, found in among.items() if path not in few} == {(None, None)}
 
 
+def test_whole_license_files_and_source_headers(spark):
+    texts = dict(license_scan.license_texts())
+    assert {"Apache-2.0", "MIT", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "MPL-2.0"} <= set(texts)
+    files = {f"{name}/LICENSE": (name, "Copyright (c) 2020 Jane Roe\n" + " ".join(text.split(" "))) for name, text in texts.items()}
+    files |= {f"{name}/code/x.c": (name, "int x;") for name in texts}
+    for name, *terms in license_scan.GNU_LICENSES:
+        header = license_scan.GNU_HEADER.format(*terms).replace("This program", "Frobnicator")
+        files[f"{name}.c"] = (name, "/* Copyright (C) 2020 Jane Roe\n * " + "\n * ".join(textwrap.wrap(header, 66)) + "\n */\nint x;")
+    files |= {
+        "tag.c": ("BSD-2-Clause", "// SPDX-License-Identifier: BSD-2-Clause"),
+        "unknown.c": (None, "// SPDX-License-Identifier: Zlib"),
+        "bundle/LICENSE": ("Apache-2.0", texts["Apache-2.0"] + "\nPart of it is other work.\nReleased under the MIT License."),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    found = {r.path: r.license for r in license_scan.scan_licenses(rows).collect()}
+    assert found == {path: name for path, (name, _) in files.items()}
+
+
 def test_slots_are_shared_evenly_and_stay():
     shards = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(shards, 1009), sharding.fill_table(shards[:-1], 1009)
