@@ -32,7 +32,7 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)(?:>|\Z)""", re.DOTALL
 )
 #: Elements whose content is not markup, or is never shown as text.
-SKIPPED = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "select", "object", "math", "canvas"}
+SKIPPED = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "select", "object", "canvas", "annotation", "annotation-xml"}
 #: Elements that hold other blocks.
 CONTAINERS = {
     "html", "body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "fieldset", "ul", "ol",
@@ -51,10 +51,12 @@ BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "se
 #: Words in a class or id that tell of boilerplate.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"signup|login|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|header|share|sharing|social|related|recommended|"
+    r"signup|login|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|share|sharing|social|related|recommended|"
     r"comments?|commentlist|replies|reply|disqus|pagination|pager|toolbar|skip|hidden)(?:$|[\s_-]|\d)",
     re.IGNORECASE,
 )
+#: A class or id that tells of the site's header, unless it is that of an article.
+HEADER_NAME = re.compile(r"(?:^|[\s_-])(?<!article.)(?<!entry.)(?<!post.)(?<!story.)header(?:$|[\s_-]|\d)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
 NEIGHBOURS = 0.6
 SAME_ELEMENT = 0.8
@@ -91,7 +93,9 @@ def element_score(tag: str, attributes: str, in_article: bool) -> float:
                 score -= 12.0
             elif name == "role" and value.lower() in BOILERPLATE_ROLES:
                 score -= 9.0
-            elif name in ("class", "id") and tag not in ("html", "body", "article", "main") and BOILERPLATE_NAMES.search(value):
+            elif name in ("class", "id") and tag not in ("html", "body", "article", "main") and (
+                BOILERPLATE_NAMES.search(value) or (not in_article and HEADER_NAME.search(value))
+            ):
                 score -= 9.0
     return score
 
@@ -151,7 +155,7 @@ def read_page(html: str) -> Page:
             in_link, heading = False, not closing and tag in ("h1", "h2", "h3")
             own = 0.0
             if tag not in CONTAINERS:
-                own = 0.0 if closing else element_score(tag, attributes, True)
+                own = 0.0 if closing else element_score(tag, attributes, stack[-1].in_article)
             elif not closing:
                 inside = stack[-1]
                 score = inside.score + element_score(tag, attributes, inside.in_article)

@@ -29,6 +29,20 @@ def test_article_without_what_surrounds_it():
     assert html_content.main_text(PAGE).split("\n\n") == expected
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<article><header class="entry-header">', "</header>"), ('<article><div class="header">', "</div>"),
+    ('<div class="post"><div class="article-header">', "</div>"),
+])
+def test_headline_and_lead_of_an_article_stay(start, end):
+    page = f'<div class="header"><p>Site name</p></div>{start}<h1>Headline</h1><p>Lead.</p>{end}<p>{SENTENCE}</p><p>{SENTENCE}</p>'
+    assert html_content.main_text(page).split("\n\n") == ["Headline", "Lead.", SENTENCE.strip(), SENTENCE.strip()]
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='t'>x{=}2</annotation></semantics></math>"
+    assert html_content.main_text(f"<article><p>Let {formula} here. {SENTENCE}</p></article>") == f"Let x=2 here. {SENTENCE}".strip()
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- open", "<script>x", "<a href='>", "</div></p>", "<div>" * 3000])
 def test_broken_pages_give_no_text(page):
     assert html_content.main_text(page).strip("<") in ("", "a href='>")
