@@ -13,8 +13,10 @@ Words repeat, so each worker keeps the ids of up to ``KNOWN_WORDS`` words.
 Token ids travel as binary: little-endian unsigned 32-bit integers.
 
 Defined results: null counts as empty and gives no ids; the strings of special
-tokens give their own ids wherever they stand in a text.  Letters are those of
-the Unicode version that the ``regex`` package knows.
+tokens give their own ids wherever they stand in a text.  What a letter is, and
+how it is lowered, depends on the Unicode version.  A text with a character that
+this Python does not know is therefore normalised and split into words by the
+tokenizers library itself; the ids of its words are found here as always.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +34,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from marketlake.llm.packing import byte_letters
 
@@ -38,6 +42,18 @@ LONG_WORD = 100
 KNOWN_WORDS = 400_000
 TEXTS_AT_ONCE = 500
 _NO_PAIR = 1 << 40
+#: Combining marks whose class differs between versions of Unicode.
+REORDERED_MARKS = "\u1df6\U0001e4ec\U0001e4ed"
+
+
+@lru_cache(maxsize=1)
+def unknown_character() -> re.Pattern:
+    """Matches a character that this Python's Unicode version does not define,
+    or that versions of Unicode sort differently among combining marks."""
+    known = [unicodedata.category(chr(code)) != "Cn" for code in range(sys.maxunicode + 1)] + [True]
+    ends = [code for code in range(1, len(known)) if known[code] != known[code - 1]]
+    gaps = "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(ends[::2], ends[1::2]))
+    return re.compile(f"[{REORDERED_MARKS}{gaps}]")
 
 
 class Encoder(dict):
@@ -62,6 +78,8 @@ class Encoder(dict):
         self.last = [vocabulary[letters[byte] + self.end] for byte in range(256)]
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.library_words = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True).pre_tokenize_str
+        self.library_normalize = Tokenizer.from_str(definition).normalizer.normalize_str
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def __missing__(self, word: str) -> bytes:
@@ -120,6 +138,8 @@ class Encoder(dict):
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
+            if unknown_character().search(text):
+                return b"".join(self[word] for word, _ in self.library_words(self.library_normalize(text)))
             # Letters are lowered one by one: a final sigma stays a plain one.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return b"".join(map(self.__getitem__, self.words(text.lower())))

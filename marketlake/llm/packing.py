@@ -12,19 +12,21 @@ Texts never move; only one short row per piece does, and only while its
 sequence has room.
 
 Defined results: a null text counts as empty and gives the end id alone; rows
-that repeat an id are packed each for itself.
+that repeat an id, or have none, are packed each for itself; ids of any type come
+back unchanged.  Texts may be of any length, endless white space included.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -41,8 +43,16 @@ GROUP_PIECES = 200_000
 #: Rounds go on while they save at least this share of the open sequences.
 LEAST_SAVING = 0.001
 
+#: A task that returns token ids packs its pieces whenever it holds this many ids.
+HELD_IDS = 16_000_000
+
 #: How byte-level BPE splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern above looks back over white space, which fails beyond a million characters.
+LONG_BLANK = 500_000
+#: What ``\s`` matches there.
+BLANK = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANKS = re.compile(f"(?<![{BLANK}])[{BLANK}]{{{LONG_BLANK},}}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -52,17 +62,46 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Encoding:
+    """The ids of a byte-level BPE whose ids rise in the order of its merges, as
+    a tokenizer's JSON definition describes it."""
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        letters = byte_letters()
+        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        ranks = {
+            bytes(letters[c] for c in token): number
+            for token, number in parts["model"]["vocab"].items()
+            if token not in self.special
+        }
+        self._words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
+        self._one_word = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < LONG_BLANK or not LONG_BLANKS.search(text):
+            return self._words.encode_to_numpy(text, allowed_special="all")
+        special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else re.compile(r"(?!)")
+        return np.concatenate([part for piece in special.split(text) for part in self._around_blanks(piece)])
+
+    def _around_blanks(self, text: str) -> Iterator[np.ndarray]:
+        """Long white space is a word by itself, but for its last character if
+        something follows."""
+        at = 0
+        if text in self.special:
+            yield np.array([self.special[text]])
+            return
+        for blanks in LONG_BLANKS.finditer(text):
+            end = blanks.end() - (blanks.end() < len(text))
+            yield self._words.encode_to_numpy(text[at : blanks.start()])
+            yield self._one_word.encode_to_numpy(text[blanks.start() : end])
+            at = end
+        yield self._words.encode_to_numpy(text[at:])
+
+
 @lru_cache(maxsize=2)
-def load_encoding(definition: str) -> tiktoken.Encoding:
-    """The encoding that a tokenizer's JSON definition describes: a byte-level
-    BPE whose ids rise in the order of its merges."""
-    parts = json.loads(definition)
-    letters = byte_letters()
-    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-    ranks = {
-        bytes(letters[c] for c in token): number for token, number in parts["model"]["vocab"].items() if token not in special
-    }
-    return tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+def load_encoding(definition: str) -> Encoding:
+    return Encoding(definition)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,62 +134,89 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, length, capacity)]
 
 
-def _tokenised_bins(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
+def _pieces(batch: pa.RecordBatch, encoding: Encoding, capacity: int, with_ids: bool) -> pa.Table:
+    """The pieces of a batch of documents, in the columns before ``offset``."""
+    owner, rows, ids = [], [], []
+    for number, text in enumerate(batch.column("text")):
+        tokens = np.append(encoding.encode(text.as_py() or ""), END_ID).astype("<u4")
+        for piece, (start, length) in enumerate(cut(len(tokens), capacity)):
+            part = tokens[start : start + length].tobytes()
+            owner.append(number)
+            rows.append((piece, start, length, zlib.crc32(part)))
+            ids.append(part)
+    numbers = np.array(rows, np.int64).reshape(-1, 4)
+    columns = {"doc_id": batch.column("doc_id").take(pa.array(owner, pa.int64())), "piece": numbers[:, 0].astype(np.int32)}
+    columns |= {name: numbers[:, i] for i, name in enumerate(("start", "length", "ids_crc32"), 1)}
+    return pa.table(columns | ({"ids": pa.array(ids, pa.binary())} if with_ids else {}))
+
+
+def _placed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """``pieces`` packed into sequences numbered from ``first_id``."""
+    lengths = pieces["length"].to_numpy()
+    bins, offsets = best_fit(lengths, capacity)
+    filled = np.bincount(bins, lengths).astype(np.int64)[bins]
+    return pieces.append_column("offset", [offsets]).append_column("sequence_id", [first_id + bins]).append_column("filled", [filled])
+
+
+def _tokenised_bins(docs: DataFrame, definition: str, capacity: int, with_ids: bool) -> DataFrame:
     """Every piece, packed with those of its task."""
-    kind = docs.schema[0].dataType.simpleString()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(definition)
-        rows = []
+        next_id = TaskContext.get().partitionId() << 32
+        held, ids = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
-                for piece, (start, length) in enumerate(cut(len(ids), capacity)):
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[start : start + length].tobytes())))
-        if not rows:
-            return
-        pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-        bins, pieces["offset"] = best_fit(pieces["length"].to_numpy(), capacity)
-        pieces["sequence_id"] = (TaskContext.get().partitionId() << 32) + bins
-        pieces["filled"] = np.bincount(bins, pieces["length"]).astype(np.int64)[bins]
-        yield pieces
-
-    return docs.mapInPandas(
+            held.append(_pieces(batch, encoding, capacity, with_ids))
+            ids += sum(held[-1]["length"].to_pylist())
+            if with_ids and ids > HELD_IDS:
+                yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches()
+                next_id, held, ids = next_id + ids, [], 0
+        if held:
+            yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    ids = ", ids binary" if with_ids else ""
+    return docs.mapInArrow(
         pack,
-        f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, offset long, sequence_id long, filled long",
+        f"doc_id {kind}, piece int, start long, length long, ids_crc32 long{ids}, offset long, sequence_id long, filled long",
     )
 
 
 def _merged(open_pieces: DataFrame, groups: int, capacity: int, turn: int) -> DataFrame:
     """The open sequences, packed as wholes within ``groups`` groups."""
 
-    def merge(pieces: pd.DataFrame) -> pd.DataFrame:
-        wholes = pieces.drop_duplicates("sequence_id").sort_values("sequence_id")
-        names, sizes = wholes["sequence_id"].to_numpy(), wholes["filled"].to_numpy()
+    def merge(pieces: pa.Table) -> pa.Table:
+        own, filled = pieces["sequence_id"].to_numpy(), pieces["filled"].to_numpy()
+        names, first_rows, at = np.unique(own, return_index=True, return_inverse=True)
+        sizes = filled[first_rows]
         bins, offsets = best_fit(sizes, capacity)
-        at = np.searchsorted(names, pieces["sequence_id"].to_numpy())
         first = np.full(bins.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, bins, names)
-        return pieces.assign(
-            offset=pieces["offset"] + offsets[at],
-            sequence_id=first[bins[at]],
-            filled=np.bincount(bins, sizes).astype(np.int64)[bins[at]],
-        )
-
+        changed = {
+            "offset": pieces["offset"].to_numpy() + offsets[at],
+            "sequence_id": first[bins[at]],
+            "filled": np.bincount(bins, sizes).astype(np.int64)[bins[at]],
+        }
+        return pa.table({name: changed.get(name, pieces[name]) for name in columns})
+
+    columns = open_pieces.columns
     group = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups))
-    return open_pieces.groupBy(group.alias("group")).applyInPandas(merge, open_pieces.schema)
+    return open_pieces.groupBy(group.alias("group")).applyInArrow(merge, open_pieces.schema)
 
 
 def pack_documents(
     docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text",
-    capacity: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES,
+    capacity: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES, with_ids: bool = False,
 ) -> DataFrame:
     """One row per piece: doc_id, piece, start (the document's ids before it),
     length, ids_crc32 (of its ids as little-endian 32-bit integers),
     sequence_id and offset (its place there).  ``definition`` is the text of
-    the tokenizer's JSON file."""
+    the tokenizer's JSON file.
+
+    With ``with_ids`` the column ``ids`` holds those integers as binary: a
+    sequence is the ids of its pieces, joined in the order of their offsets."""
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    packed = materialise(_tokenised_bins(texts, definition, capacity))
+    packed = materialise(_tokenised_bins(texts, definition, capacity, with_ids))
     done, turn = [], 0
     while True:
         is_open = F.col("filled") < NEARLY_FULL * capacity
@@ -168,4 +234,4 @@ def pack_documents(
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)
-    return result.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return result.drop("filled")

@@ -6,6 +6,7 @@ table, and returns one row per document or page."""
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     html_content,
     language_id,
     packing,
@@ -21,9 +23,11 @@ from marketlake.llm import (
     quality_rules,
     sharding,
     simhash,
+    source_divergence,
+    token_counts,
 )
 from marketlake.llm.common import fold
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_table, shared_folder
 
 #: One of this many folds of the labelled documents is held out.
 QUALITY_FOLDS = 3
@@ -111,3 +115,20 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ, and by which terms."""
+    return source_divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Number of tokens of every document.  Counts are taken from the folder
+    ``cache`` and added to it; without one, a new folder serves this run."""
+    cache = cache or f"{shared_folder(spark)}/token_counts/{uuid.uuid4().hex}"
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_definition("word_bpe_49k.json"), cache)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes in every order of them, by language."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

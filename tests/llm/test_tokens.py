@@ -81,6 +81,48 @@ def test_packed_pieces(spark, small, capacity):
     assert len(sequences) < 1.03 * fewest + 5
 
 
+def test_every_character_has_the_library_ids():
+    encoder, tokenizer = bpe.load_encoder(tokenizer_definition("word_bpe_49k.json")), library("word_bpe_49k.json")
+    for form in ("a{}b", "A {}\u0301 1{}"):
+        texts = [form.replace("{}", chr(code)) for code in range(0x80, 0x32000) if not 0xD800 <= code < 0xE000]
+        wanted = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert [t for t, e in zip(texts, wanted) if np.frombuffer(encoder.encode(t), "<u4").tolist() != e.ids] == []
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["a" + " " * 2_000_000 + "x", "\n" * 2_000_000, "it's" + "\t" * 1_200_000 + "\u3000<|endoftext|>b" + " " * 600_000 + "\n. end", "\r\n" * 400_000 + " 1"],
+    ids=["blanks", "line breaks", "tabs before a special token", "before a number"],
+)
+def test_endless_white_space(text):
+    ids = library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.load_encoding(tokenizer_definition("byte_bpe_50k.json")).encode(text).tolist() == ids
+
+
+def test_exact_document_ids_and_whole_sequences(spark, monkeypatch):
+    tokenizer = library("byte_bpe_50k.json")
+    texts = {2**60 + 1: "one two " * 30, 2**60 + 3: None, None: "three", 5: "a" + " " * 1_100_000 + "b", 6: "four"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
+    monkeypatch.setattr(packing, "HELD_IDS", 50)
+    rows = packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"), capacity=64, group_pieces=2, with_ids=True).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    sequences = {}
+    for row in sorted(rows, key=lambda r: r.offset):
+        assert row.offset == len(sequences.get(row.sequence_id, b"")) // 4 and zlib.crc32(row.ids) == row.ids_crc32
+        sequences[row.sequence_id] = sequences.get(row.sequence_id, b"") + row.ids
+    for doc_id, text in texts.items():
+        whole = b"".join(
+            sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+            for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece)
+        )
+        assert np.frombuffer(whole, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+
+
+def test_encoding_nothing(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert docs.select(bpe.round_trip(F.col("text"), tokenizer_definition("word_bpe_49k.json"))).count() == 0
+
+
 def test_packing_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json")).count() == 0
