@@ -39,8 +39,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining documents as pieces of full training sequences."""
-    return packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"))
+    """The remaining documents as pieces of full training sequences, with their
+    token ids."""
+    return packing.pack_documents(docs, tokenizer_definition("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
