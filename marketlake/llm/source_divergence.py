@@ -3,8 +3,8 @@
 Each document is cut into terms by one table: ``bytes.translate`` lowers the
 letters A to Z and blanks every other ASCII character, and ``bytes.split`` gives
 the terms.  A counter per document tells which terms it has.  Each task sums up
-its documents by language and source, so only one short row per term, source
-and task is shuffled.
+its documents by language and source, and sends each part of the vocabulary on
+as one packed row per source.
 
 The share of a term in a source is smoothed and kept as a whole number, so all
 results are exact and do not depend on the order of the rows.  Two sources
@@ -19,14 +19,17 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import heapq
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.llm.common import materialise
 
@@ -34,9 +37,12 @@ from marketlake.llm.common import materialise
 MIN_DOCS = 10
 TOP_TERMS = 10
 #: A task hands on its sums whenever it holds this many terms.
-HELD_TERMS = 300_000
-#: Terms and sources that are compared at once.
-TERMS_AT_ONCE = 4096
+HELD_TERMS = 1_000_000
+#: Documents and uses of a term are summed in one number, the uses in its low bits.
+USE_BITS = 40
+ONE_DOC = 1 << USE_BITS
+ALL_USES = ONE_DOC - 1
+#: Sources of a block: a task compares two blocks.
 BLOCK = 256
 
 #: Keeps letters and all bytes beyond ASCII, lowers A to Z, blanks the rest.
@@ -44,125 +50,196 @@ TERM_BYTES = bytes(
     byte if byte >= 0x80 or chr(byte).islower() else byte + 32 if chr(byte).isupper() else 0x20 for byte in range(256)
 )
 
+TERMS = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
+PAIRS = TERMS.append(pa.field("unused", pa.int64()))
+COUNTS = pa.schema(
+    {
+        "lang": pa.string(), "part": pa.int32(), "source": pa.string(), "terms": pa.binary(), "uses": pa.binary(),
+        "lang_uses": pa.binary(), "total": pa.int64(), "new_terms": pa.int64(),
+    }
+)
+
 
 def terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()
 
 
-def _task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, source, term, docs, uses) of the documents of a task, and one row
-    without a term for each source."""
-    docs, uses, held = defaultdict(Counter), defaultdict(Counter), 0
+def _packed(lang: str, source: str, sums: dict[bytes, int], parts: int) -> pa.RecordBatch:
+    """The sums of one source, one row per part of the vocabulary.  Terms hold no
+    blank, so a blank parts them."""
+    placed = [[] for _ in range(parts)]
+    for term in sums:
+        placed[zlib.crc32(term) % parts].append(term)
+    filled = [part for part, found in enumerate(placed) if found or not part]
+    return pa.RecordBatch.from_pydict(
+        {
+            "lang": pa.repeat(pa.scalar(lang), len(filled)),
+            "part": pa.array(filled, pa.int32()),
+            "source": pa.repeat(pa.scalar(source), len(filled)),
+            "terms": pa.array([b" ".join(placed[part]) for part in filled], pa.binary()),
+            "sums": pa.array([np.array([sums[term] for term in placed[part]], np.int64).tobytes() for part in filled], pa.binary()),
+        }
+    )
 
-    def summed() -> pa.RecordBatch:
-        rows = [(*group, None, 0, 0) for group in docs]
-        rows += [(*group, term, number, uses[group][term]) for group, found in docs.items() for term, number in found.items()]
-        columns = list(zip(*rows))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.binary()).cast(pa.string()),
-                pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64()),
-            ],
-            names=["lang", "source", "term", "docs", "uses"],
-        )
 
+def _task_counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """(lang, part, source, terms, sums) of the documents of a task; the first
+    part has every source, also one without terms."""
+    groups: dict[tuple[str, str], dict[bytes, int]] = {}
+    held = 0
     for batch in batches:
         for lang, source, text in zip(*(batch.column(i) for i in range(3))):
-            group = lang.as_py(), source.as_py()
-            found = terms(text.as_py())
-            known = docs[group]
-            held -= len(known)
-            known.update(Counter(found).keys())
-            uses[group].update(found)
-            held += len(known)
+            sums = groups.setdefault((lang.as_py(), source.as_py()), {})
+            before, known = len(sums), sums.get
+            for term, uses in Counter(terms(text.as_py())).items():
+                sums[term] = known(term, 0) + ONE_DOC + uses
+            held += len(sums) - before
             if held > HELD_TERMS:
-                yield summed()
-                docs.clear(), uses.clear()
-                held = 0
-    if docs:
-        yield summed()
+                yield from (_packed(*group, sums, parts) for group, sums in groups.items())
+                groups, held = {}, 0
+    yield from (_packed(*group, sums, parts) for group, sums in groups.items())
+
+
+def _common_terms(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``count_terms`` for one part of a language's vocabulary."""
+    by_source: dict[str, dict[bytes, int]] = {}
+    docs, lang, part = Counter(), "", 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            lang, part, sums = row["lang"], row["part"], by_source.setdefault(row["source"], {})
+            known = sums.get
+            for term, packed in zip(row["terms"].split(b" "), np.frombuffer(row["sums"], np.int64).tolist()):
+                sums[term] = known(term, 0) + packed
+    for sums in by_source.values():
+        for term, packed in sums.items():
+            docs[term] += packed >> USE_BITS
+    common = {term: 0 for term, number in docs.items() if number >= min_docs}
+    for sums in by_source.values():
+        for term in sums.keys() & common.keys():
+            common[term] += sums[term] & ALL_USES
+    counted = set()
+    for source, sums in by_source.items():
+        found = [term for term in sums if term in common]
+        uses = np.array([sums[term] & ALL_USES for term in found], np.int64)
+        new = set(found) - counted
+        counted |= new
+        yield pa.RecordBatch.from_pylist(
+            [
+                {
+                    "lang": lang, "part": part, "source": source, "terms": b" ".join(found), "uses": uses.tobytes(),
+                    "lang_uses": np.array([common[term] for term in found], np.int64).tobytes(),
+                    "total": int(uses.sum()), "new_terms": len(new),
+                }
+            ],
+            schema=COUNTS,
+        )
 
 
 def count_terms(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source", min_docs: int = MIN_DOCS) -> DataFrame:
-    """(lang, source, term, uses, lang_uses) of the terms that enough documents
-    of the language have, and a row with a null term for each source."""
+    """The terms that enough documents of their language have, packed by
+    language, part of its vocabulary and source: terms (parted by blanks), uses
+    in the source and in the language (64-bit integers), total of the source's
+    uses, and new_terms, which add up to the number of terms of the language.
+
+    The vocabulary of each language is dealt over as many parts as the session
+    has shuffle partitions.  The first part has a row for every source."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(
         F.coalesce(F.col(lang_column), F.lit("")), F.coalesce(F.col(source_column), F.lit("")), F.col(text_column)
     )
-    counts = (
-        texts.mapInArrow(_task_counts, "lang string, source string, term string, docs long, uses long")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-    )
-    of_lang = Window.partitionBy("lang", "term")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _task_counts(batches, parts)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _common_terms(batches, min_docs)
+
     return (
-        counts.withColumn("lang_docs", F.sum("docs").over(of_lang))
-        .withColumn("lang_uses", F.sum("uses").over(of_lang))
-        .where((F.col("lang_docs") >= min_docs) | F.col("term").isNull())
-        .select("lang", "source", "term", "uses", "lang_uses")
+        texts.mapInArrow(count, "lang string, part int, source string, terms binary, sums binary")
+        .groupBy("lang", "part")
+        .applyInArrow(combine, from_arrow_schema(COUNTS))
     )
 
 
-def share(uses: str, total: str, terms: str) -> Column:
-    """The smoothed share of a term among all uses, in parts of a thousand million."""
-    return F.expr(
-        f"1 + (1000000000 * (cast({uses} as decimal(20, 0)) + 2)) div greatest(cast({total} as decimal(20, 0)) + 2 * {terms}, 1)"
-    )
+def shares(uses: bytes, total: int, terms: int) -> np.ndarray:
+    """The smoothed share of each term among all uses, in parts of a thousand
+    million.  Python's integers keep the products exact at any size."""
+    of = total + 2 * terms
+    return np.array([1 + 10**9 * (number + 2) // of for number in np.frombuffer(uses, np.int64).tolist()], np.int64)
+
 
+def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
-def _pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
-    """(lang, source, item, value, unused) of the sources of two blocks over the
-    terms of ``rows``.  A row without a term gives the share of the terms that a
-    source does not use; ``unused`` is what a term adds that neither source uses,
-    and ``value`` how much more than that the terms of ``rows`` add."""
-    roster, used = rows[rows["term"].isna()], rows[rows["term"].notna()]
-    term, vocabulary = pd.factorize(used["term"])
-    shares = np.tile(roster["share"].to_numpy(), (len(vocabulary), 1))
-    shares[term, pd.Index(roster["source"]).get_indexer(used["source"])] = used["share"]
-    names, block = roster["source"].to_numpy(), roster["block"].to_numpy()
-    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    left, right = shares[:, block == low, None], shares[:, None, block == high]
-    sums = np.zeros((left.shape[1], right.shape[2]), np.int64)
-    at_once = max(1, 1_000_000 // max(sums.size, 1))
+
+def _pair_sums(rows: pa.Table) -> pa.Table:
+    """(lang, source, item, value, unused) of the sources of two blocks over one
+    part of the vocabulary.  ``unused`` is what a term adds that neither source
+    uses, and ``value`` how much more than that the terms of this part add."""
+    rows = rows.to_pylist()
+    vocabulary = {term: i for i, term in enumerate({term for row in rows for term in (row["terms"] or b"").split()})}
+    none = np.array([shares(bytes(8), row["total"], max(row["n_terms"], 1))[0] for row in rows])
+    table = np.tile(none, (len(vocabulary), 1))
+    for number, row in enumerate(rows):
+        if row["terms"]:
+            at = [vocabulary[term] for term in row["terms"].split()]
+            table[at, number] = shares(row["uses"], row["total"], row["n_terms"])
+    low, high = rows[0]["low"], rows[0]["high"]
+    first = np.array([i for i, row in enumerate(rows) if row["block"] == low])
+    second = np.array([i for i, row in enumerate(rows) if row["block"] == high])
+    unused = distance(none[first, None], none[None, second])
+    sums = -len(vocabulary) * unused
+    at_once = max(1, 1_000_000 // sums.size)
     for at in range(0, len(vocabulary), at_once):
-        p, q = left[at : at + at_once], right[at : at + at_once]
-        sums += ((p - q) ** 2 // (p + q)).sum(axis=0)
-    p, q = roster["share"].to_numpy()[block == low, None], roster["share"].to_numpy()[None, block == high]
-    unused = (p - q) ** 2 // (p + q)
-    sums -= len(vocabulary) * unused
-    first, second = np.repeat(names[block == low], sums.shape[1]), np.tile(names[block == high], sums.shape[0])
-    pairs = pd.DataFrame({"lang": rows["lang"].iloc[0], "source": first, "item": second, "value": sums.ravel(), "unused": unused.ravel()})
+        part = table[at : at + at_once]
+        sums += distance(part[:, first, None], part[:, None, second]).sum(axis=0)
+    names = np.array([row["source"] for row in rows], object)
+    one, other = np.repeat(names[first], len(second)), np.tile(names[second], len(first))
+    pairs = pd.DataFrame({"source": one, "item": other, "value": sums.ravel(), "unused": unused.ravel()})
     if low < high:
         pairs = pd.concat([pairs, pairs.rename(columns={"source": "item", "item": "source"})])
-    return pairs[pairs["source"] != pairs["item"]][["lang", "source", "item", "value", "unused"]]
+    pairs.insert(0, "lang", rows[0]["lang"])
+    return pa.Table.from_pandas(pairs[pairs["source"] != pairs["item"]], PAIRS, preserve_index=False)
 
 
-def compare_sources(counts: DataFrame, groups: DataFrame, terms_at_once: int = TERMS_AT_ONCE, block: int = BLOCK) -> DataFrame:
-    """(lang, source, item, value) of every two sources of a language."""
+def compare_sources(counts: DataFrame, groups: DataFrame, block: int = BLOCK) -> DataFrame:
+    """(lang, source, item, value) of every two sources of a language.  ``groups``
+    has lang, source, total and n_terms."""
     groups = groups.withColumn("block", F.floor((F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1) / block))
-    groups = materialise(groups.withColumn("blocks", F.max("block").over(Window.partitionBy("lang")) + 1))
-    parts = F.ceil(F.greatest("terms", F.lit(1)) / terms_at_once)
-    roster = groups.select(
-        "lang", "source", F.lit(None).cast("string").alias("term"), share("0L", "total", "terms").alias("share"), "block", "blocks",
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-    )
-    used = counts.where("term is not null").join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", share("uses", "total", "terms").alias("share"), "block", "blocks", F.pmod(F.xxhash64("term"), parts).alias("part")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    placed = roster.unionByName(used).select("*", other)
+    groups = groups.withColumn("last_block", F.max("block").over(Window.partitionBy("lang")))
+    # In each part of the vocabulary, every source takes part, also those without a term there.
+    every = groups.withColumn("other", F.explode(F.sequence(F.lit(0), "last_block"))).join(counts.select("lang", "part").distinct(), "lang")
     return (
-        placed.withColumn("low", F.least("block", "other"))
+        every.join(counts.select("lang", "part", "source", "terms", "uses"), ["lang", "part", "source"], "left")
+        .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .groupBy("lang", "part", "low", "high")
-        .applyInPandas(_pair_sums, "lang string, source string, item string, value long, unused long")
+        .applyInArrow(_pair_sums, from_arrow_schema(PAIRS))
         .groupBy("lang", "source", "item")
         .agg(F.sum("value").alias("more"), F.first("unused").alias("unused"))
-        .join(groups.select("lang", "source", "terms"), ["lang", "source"])
-        .select("lang", "source", "item", (F.col("more") + F.col("terms") * F.col("unused")).alias("value"))
+        .join(groups.select("lang", "n_terms").distinct(), "lang")
+        .select("lang", "source", "item", (F.col("more") + F.col("n_terms") * F.col("unused")).alias("value"))
     )
 
 
+def leading_terms(counts: DataFrame, groups: DataFrame, top_terms: int) -> DataFrame:
+    """(lang, source, item, value) of the terms that a source uses more than its
+    language does: of each part of the vocabulary, those that can lead."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                p, q = shares(row["uses"], row["total"], row["n_terms"]), shares(row["lang_uses"], row["lang_total"], row["n_terms"])
+                found = zip((-np.where(p > q, distance(p, q), -1)).tolist(), row["terms"].split())
+                best = heapq.nsmallest(top_terms, ((less, term) for less, term in found if less <= 0))
+                rows += [{"lang": row["lang"], "source": row["source"], "item": term.decode(), "value": -less} for less, term in best]
+            yield pa.RecordBatch.from_pylist(rows, schema=TERMS)
+
+    used = counts.where("total > 0").select("lang", "source", "terms", "uses", "lang_uses").join(groups, ["lang", "source"])
+    return used.mapInArrow(lead, from_arrow_schema(TERMS))
+
+
 def audit_sources(
     docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source",
     min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS,
@@ -173,18 +250,13 @@ def audit_sources(
     first.  Part ``term`` has the ``top_terms`` terms that set the source apart
     from its language most, of those that it uses more than the language does."""
     counts = materialise(count_terms(docs, text_column, lang_column, source_column, min_docs))
-    totals = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("uses").alias("lang_total"))
-    groups = materialise(counts.groupBy("lang", "source").agg(F.sum("uses").alias("total")).join(totals, "lang"))
-    pairs = compare_sources(counts, groups)
-
-    p, q = F.col("p"), F.col("q")
-    apart = (
-        counts.where("uses > 0")
-        .join(groups, ["lang", "source"])
-        .select("lang", "source", F.col("term").alias("item"), share("uses", "total", "terms").alias("p"), share("lang_uses", "lang_total", "terms").alias("q"))
-        .where(p > q)
-        .select("lang", "source", "item", F.expr("((p - q) * (p - q)) div (p + q)").alias("value"))
-    )
+    totals = counts.groupBy("lang").agg(F.sum("new_terms").alias("n_terms"), F.sum("total").alias("lang_total"))
+    groups = materialise(counts.groupBy("lang", "source").agg(F.sum("total").alias("total")).join(totals, "lang"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = lambda rows, part: rows.withColumn("rank", F.row_number().over(order)).select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+
+    def ranked(rows: DataFrame, part: str) -> DataFrame:
+        rows = rows.withColumn("rank", F.row_number().over(order))
+        return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+
+    pairs, apart = compare_sources(counts, groups), leading_terms(counts, groups, top_terms)
     return ranked(pairs, "pair").unionByName(ranked(apart, "term").where(F.col("rank") <= top_terms))

@@ -77,9 +77,9 @@ def test_divergence_of_all_documents(spark, small):
     assert rows_of(source_differences(spark, small)) == wanted
     # Many small blocks give the same sums as one.
     counts = source_divergence.count_terms(docs).checkpoint()
-    terms = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"))
-    groups = counts.groupBy("lang", "source").agg(F.sum("uses").alias("total")).join(terms, "lang")
-    pairs = source_divergence.compare_sources(counts, groups, terms_at_once=300, block=3)
+    terms = counts.groupBy("lang").agg(F.sum("new_terms").alias("n_terms"))
+    groups = counts.groupBy("lang", "source").agg(F.sum("total").alias("total")).join(terms, "lang")
+    pairs = source_divergence.compare_sources(counts, groups, block=3)
     assert rows_of(pairs) == Counter({(row[0], row[1], row[3], row[4]): 1 for row in wanted if row[2] == "pair"})
 
 
@@ -88,12 +88,13 @@ def test_tasks_hand_on_their_sums_in_time(spark, monkeypatch):
 
     monkeypatch.setattr(source_divergence, "HELD_TERMS", 3)
     batch = pa.RecordBatch.from_pylist([{"l": "en", "s": "a", "t": "one two Two three four"}, {"l": "en", "s": "a", "t": "two"}] * 2)
-    parts = [part.to_pylist() for part in source_divergence._task_counts(iter([batch]))]
-    assert len(parts) == 3
+    rows = [row for part in source_divergence._task_counts(iter([batch]), 1) for row in part.to_pylist()]
+    assert len(rows) == 3
     sums = Counter()
-    for row in sum(parts, []):
-        sums[row["term"]] += row["uses"]
-    assert sums == {"one": 2, "two": 6, "three": 2, "four": 2, None: 0}
+    for row in rows:
+        for term, packed in zip(row["terms"].split(), memoryview(row["sums"]).cast("q")):
+            sums[term] += packed
+    assert {term: divmod(n, source_divergence.ONE_DOC) for term, n in sums.items()} == {b"one": (2, 2), b"two": (4, 6), b"three": (2, 2), b"four": (2, 2)}
 
 
 def library_counts(texts):
