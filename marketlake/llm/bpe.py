@@ -81,6 +81,8 @@ class Encoder(dict):
         self.library_words = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True).pre_tokenize_str
         self.library_normalize = Tokenizer.from_str(definition).normalizer.normalize_str
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        #: Characters seen so far that this Python knows.
+        self.known: set[str] = set()
 
     def __missing__(self, word: str) -> bytes:
         raw = word.encode("utf-8", "surrogatepass")
@@ -136,9 +138,16 @@ class Encoder(dict):
             offer(left)
         return [part for part in parts if part >= 0]
 
+    def _knows(self, text: str) -> bool:
+        new = set(text) - self.known
+        if new and unknown_character().search("".join(new)):
+            return False
+        self.known |= new
+        return True
+
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
-            if unknown_character().search(text):
+            if not self._knows(text):
                 return b"".join(self[word] for word, _ in self.library_words(self.library_normalize(text)))
             # Letters are lowered one by one: a final sigma stays a plain one.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
