@@ -20,6 +20,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -42,6 +43,9 @@ HELD_TERMS = 1_000_000
 USE_BITS = 40
 ONE_DOC = 1 << USE_BITS
 ALL_USES = ONE_DOC - 1
+#: A vocabulary grows about as the square root of the text does.  It is cut into one
+#: part for each so many in the root of the texts' bytes, so parts keep their size.
+PART_ROOT = 1_000
 #: Sources of a block: a task compares two blocks.
 BLOCK = 256
 
@@ -141,9 +145,10 @@ def count_terms(docs: DataFrame, text_column: str = "text", lang_column: str = "
     in the source and in the language (64-bit integers), total of the source's
     uses, and new_terms, which add up to the number of terms of the language.
 
-    The vocabulary of each language is dealt over as many parts as the session
-    has shuffle partitions.  The first part has a row for every source."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    The vocabulary of each language is dealt over parts whose number follows the
+    size of all texts.  The first part has a row for every source."""
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    parts = 1 + math.isqrt(size) // PART_ROOT
     texts = docs.select(
         F.coalesce(F.col(lang_column), F.lit("")), F.coalesce(F.col(source_column), F.lit("")), F.col(text_column)
     )
