@@ -1,10 +1,12 @@
 """Main text of web pages, by minimum cut between content and boilerplate.
 
-A page is cut into blocks of text at its block-level tags.  Each block gets a
-score from what encloses it (menus, footers, adverts, articles), its links and
-its length: positive for content, negative for boilerplate.  Labelling a block
-against its score costs that score.  Labelling two close blocks differently
-costs as well: neighbours in the page, and successive blocks of one element.
+A page is cut into blocks of text at its block-level tags.  A linear classifier
+gives each block a score from what encloses it (menus, footers, adverts,
+articles), its links and its length: positive for content, negative for
+boilerplate.  Labelling a block against its score costs that score.  Labelling
+two close blocks differently costs as well: neighbours in the page, and successive
+blocks of one element.  So short lines within an article stay, though by
+themselves they look like a menu, and a sentence among links goes.
 The cheapest labelling is a minimum cut.  It is found by pushing flow from
 content to boilerplate along the shortest open paths until none is left.
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -43,20 +46,29 @@ BREAKS = CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "thead", "tbody", "tfoot", "caption", "pre", "hr",
     "figcaption", "summary", "legend", "head", "option", "optgroup",
 }
-CONTENT_TAGS = {"article": 4.0, "main": 2.0}
+#: How strongly an element speaks for content, and against it.
+CONTENT_TAGS = {"article": 4.0, "main": 3.0}
 BOILERPLATE_TAGS = {
     "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "button": -9.0, "dialog": -9.0, "header": -7.0,
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
-#: Words in a class or id that tell of boilerplate.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"signup|login|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|footer|share|sharing|social|related|recommended|"
-    r"comments?|commentlist|replies|reply|disqus|pagination|pager|toolbar|skip|hidden)(?:$|[\s_-]|\d)",
-    re.IGNORECASE,
-)
-#: A class or id that tells of the site's header, unless it is that of an article.
-HEADER_NAME = re.compile(r"(?:^|[\s_-])(?<!article.)(?<!entry.)(?<!post.)(?<!story.)header(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: What the words of a class or id say against content.  Only the first group outweighs
+#: an article around it; text in the others stays there unless it consists of links.
+BOILERPLATE_NAMES = {
+    -9.0: "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent popup modal newsletter subscribe"
+    " signup login sidebar comment comments commentlist replies reply disqus skip",
+    -7.0: "banner footer header",
+    -5.0: "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar share sharing social related recommended hidden",
+    -3.0: "notice alert widget side",
+}
+NAME_SCORES = {word: score for score, words in BOILERPLATE_NAMES.items() for word in words.split()}
+#: Words that name an article, and words that say nothing of what an element holds.
+ARTICLE_NAMES = {"article", "content", "entry", "post", "story"}
+ARTICLE_NAME = 3.0
+PLAIN_NAMES = set("area bar block bottom box column container group inner item items left link links list main page posts"
+                  " primary right row secondary section site text thread title top wrapper".split())
+NAME_PARTS = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""")
 NEIGHBOURS = 0.6
 SAME_ELEMENT = 0.8
@@ -64,11 +76,14 @@ SAME_ELEMENT = 0.8
 
 @dataclass
 class Element:
-    """An open element that holds blocks."""
+    """An open element that holds blocks, with what it and those around it say
+    for content (the strongest counts), against it (all add up), and how much of
+    the latter comes from forms."""
 
     tag: str
-    score: float
-    in_article: bool
+    content: float = 0.0
+    against: float = 0.0
+    forms: float = 0.0
     last_block: int = -1
 
 
@@ -81,23 +96,43 @@ class Page:
     ties: list[tuple[int, int, float]] = field(default_factory=list)
 
 
-def element_score(tag: str, attributes: str, in_article: bool) -> float:
-    """What an element says about the blocks in it."""
-    score = CONTENT_TAGS.get(tag, 0.0) + BOILERPLATE_TAGS.get(tag, 0.0)
-    if tag == "header" and in_article:
-        score = 0.0
+@lru_cache(maxsize=10_000)
+def name_scores(value: str, in_article: bool) -> tuple[float, float]:
+    """What a class or id says for content and against it.
+
+    A name counts only if all its words are known: ``related-posts`` does, but
+    ``related-work``, ``ad-hoc`` and ``side-by-side`` do not.  The header of an
+    article belongs to it."""
+    content = against = 0.0
+    for name in value.split():
+        words = {word.lower() for word in NAME_PARTS.findall(name)}
+        if not words or not words <= NAME_SCORES.keys() | ARTICLE_NAMES | PLAIN_NAMES:
+            continue
+        if "header" in words and (in_article or words & ARTICLE_NAMES):
+            continue
+        worst = min(NAME_SCORES.get(word, 0.0) for word in words)
+        against = min(against, worst)
+        if not worst and words & ARTICLE_NAMES:
+            content = ARTICLE_NAME
+    return content, against
+
+
+def element_scores(tag: str, attributes: str, in_article: bool) -> tuple[float, float]:
+    """What an element says for its blocks being content, and against it."""
+    content = CONTENT_TAGS.get(tag, 0.0)
+    against = 0.0 if tag == "header" and in_article else BOILERPLATE_TAGS.get(tag, 0.0)
     if attributes.strip():
         for name, *values, hidden in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
             if hidden or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", "")):
-                score -= 12.0
+                against -= 12.0
             elif name == "role" and value.lower() in BOILERPLATE_ROLES:
-                score -= 9.0
-            elif name in ("class", "id") and tag not in ("html", "body", "article", "main") and (
-                BOILERPLATE_NAMES.search(value) or (not in_article and HEADER_NAME.search(value))
-            ):
-                score -= 9.0
-    return score
+                against -= 9.0
+            # The id of a heading is an anchor made from its words.
+            elif (name == "class" or name == "id" and tag not in HEADINGS) and tag not in ("html", "body", "article", "main"):
+                named, unnamed = name_scores(value, in_article)
+                content, against = max(content, named), against + unnamed
+    return content, against
 
 
 def text_score(text: str, linked: int, heading: bool) -> float:
@@ -107,7 +142,7 @@ def text_score(text: str, linked: int, heading: bool) -> float:
 
 def read_page(html: str) -> Page:
     """Cut a page into scored blocks."""
-    page, stack = Page(), [Element("", 0.0, False)]
+    page, stack = Page(), [Element("")]
     pieces: list[str] = []
     linked, in_link, heading, own = 0, False, False, 0.0
     at, size = 0, len(html)
@@ -119,7 +154,7 @@ def read_page(html: str) -> Page:
             if text:
                 block, holder = len(page.texts), stack[-1]
                 page.texts.append(text)
-                page.scores.append(holder.score + own + text_score(text, min(linked, len(text)), heading))
+                page.scores.append(holder.content + holder.against + own + text_score(text, min(linked, len(text)), heading))
                 if block:
                     page.ties.append((block - 1, block, NEIGHBOURS))
                 if holder.last_block >= 0:
@@ -153,14 +188,18 @@ def read_page(html: str) -> Page:
         elif tag in BREAKS:
             close_block()
             in_link, heading = False, not closing and tag in ("h1", "h2", "h3")
-            own = 0.0
-            if tag not in CONTAINERS:
-                own = 0.0 if closing else element_score(tag, attributes, stack[-1].in_article)
-            elif not closing:
-                inside = stack[-1]
-                score = inside.score + element_score(tag, attributes, inside.in_article)
-                stack.append(Element(tag, score, inside.in_article or tag in CONTENT_TAGS))
-            else:
+            own, inside = 0.0, stack[-1]
+            if not closing:
+                content, against = element_scores(tag, attributes, inside.content > 0)
+                if tag not in CONTAINERS:
+                    own = against
+                else:
+                    forms = inside.forms + (BOILERPLATE_TAGS[tag] if tag == "form" else 0.0)
+                    if tag in CONTENT_TAGS:
+                        # A form around a whole page says nothing about its article.
+                        against, forms = against - forms, 0.0
+                    stack.append(Element(tag, max(inside.content, content), inside.against + against, forms))
+            elif tag in CONTAINERS:
                 depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag), 0)
                 if depth:
                     del stack[depth:]

@@ -38,6 +38,46 @@ def test_headline_and_lead_of_an_article_stay(start, end):
     assert html_content.main_text(page).split("\n\n") == ["Headline", "Lead.", SENTENCE.strip(), SENTENCE.strip()]
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<h2 id="Naval_history">', "</h2>"), ('<section id="related-work"><p>', "</p></section>"), ('<div class="side-by-side"><p>', "</p></div>"),
+    ('<h3 id="Social_structure">', "</h3>"), ('<div class="notice"><p>', "</p></div>"), ('<p class="ad-hoc">', "</p>"), (f'<div id="menu"><p>{SENTENCE}', "</p></div>"),
+])
+def test_ordinary_names_do_not_cost_an_article_its_text(start, end):
+    page = f"<article><p>{SENTENCE * 3}</p>{start}Short text of the article{end}<p>{SENTENCE * 3}</p></article>"
+    (text,) = html_content.main_text(page).split("\n\n")[1:-1]
+    assert text.endswith("Short text of the article")
+
+
+MENU = '<li><a href="/a">Home page</a></li><li><a href="/b">All about us</a></li>'
+POINTS = "".join(f"<li>Point {i}</li>" for i in range(12))
+BODY = f"<h1>The headline</h1><p>{SENTENCE * 2}</p><p>Yes.</p><ul>{POINTS}</ul><p>{SENTENCE * 2}</p>"
+LAYOUTS = {
+    "semantic": f"<nav><ul>{MENU}</ul></nav><main><article>{BODY}</article></main><aside><p>{SENTENCE}</p></aside><footer><p>{SENTENCE}</p></footer>",
+    "named boxes": f'<div id="header"><p>{SENTENCE}</p></div><ul class="nav">{MENU}</ul><div id="content">{BODY}</div><div id="sidebar"><p>{SENTENCE}</p></div>'
+    f'<div class="pageFooter">{SENTENCE}</div>',
+    "blog": f'<div class="site-header"><p>Blog</p></div><div class="content-sidebar-wrap"><div class="post"><div class="entry-content">{BODY}</div><div class="share-links"><ul>'
+    f'{MENU}</ul></div></div><div class="comments"><div class="comment"><p>{SENTENCE}</p></div><div class="comment"><p>I agree. {SENTENCE}</p></div></div></div>',
+    "table": f'<table><tr><td class="menu"><ul>{MENU}</ul></td><td class="story">{BODY}</td><td class="ads"><p>{SENTENCE}</p></td></tr></table>',
+    "form around all": f'<form action="/"><div class="toolbar">{MENU}</div><main>{BODY}<form><p>Sign up. {SENTENCE}</p></form></main></form>',
+    "notices": f'<div class="cookie-consent"><p>{SENTENCE}</p></div><div class="notice"><p>Site closed.</p></div><article>{BODY}<div class="advert"><p>{SENTENCE}</p></div>'
+    f'<section class="related-posts"><ul>{MENU}</ul></section></article>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts(layout):
+    s = (SENTENCE * 2).strip()
+    assert html_content.main_text(LAYOUTS[layout]).split("\n\n") == ["The headline", s, "Yes.", *(f"Point {i}" for i in range(12)), s]
+
+
+def test_cut_corrects_single_blocks():
+    plain = f"<div><p>{SENTENCE * 3}</p><p>Yes</p><p>{SENTENCE * 3}</p></div><div><ul>{MENU}<li>Open the shop, now.</li>{MENU}</ul></div>"
+    page = html_content.read_page(plain)
+    alone = [text for text, score in zip(page.texts, page.scores) if score > 0]
+    assert "Yes" not in alone
+    assert html_content.main_text(plain).split("\n\n") == [(SENTENCE * 3).strip(), "Yes", (SENTENCE * 3).strip()]
+
+
 def test_formulas_stay_in_their_sentence():
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='t'>x{=}2</annotation></semantics></math>"
     assert html_content.main_text(f"<article><p>Let {formula} here. {SENTENCE}</p></article>") == f"Let x=2 here. {SENTENCE}".strip()
