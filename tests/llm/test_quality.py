@@ -37,7 +37,7 @@ def test_measures(text):
 def hosted(spark):
     good = " ".join(f"word{i}" for i in range(60))
     rows = [(i, good, "fine", 1) for i in range(40)] + [(100 + i, "too short", "poor", 1) for i in range(60)]
-    rows += [(200, good, "poor", 1), (201, good, None, 1), (202, None, None, 1), (203, good + " #" * 20, "fine", 1), (300, "short", "rare", 1)]
+    rows += [(200, good, "poor", 1), (201, good, None, 1), (202, None, None, 1), (203, good + " #" * 100, "fine", 1), (204, good + " #" * 20, "fine", 1), (300, "short", "rare", 1)]
     return spark.createDataFrame(rows + [(301, good, "rare", 1), (0, good, "fine", 1)], "doc_id long, text string, source string, host long")
 
 
@@ -50,11 +50,38 @@ def test_host_verdicts(spark):
     assert judged[202].base_failed and judged[202].n_words == 0
     kept = quality_rules.keep_good_documents(docs)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([i for i in range(40)] + [0, 201, 301])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([i for i in range(40)] + [0, 201, 204, 301])
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def plain_verdicts(docs):
+    """(doc_id, kept) by host rates in plain Python, with and without them."""
+    measured = [(i, host or "", plain_measures(text)) for i, text, host in docs]
+    base = lambda m: m[0] < 50 or 100 * m[5] > 50 * m[0]
+    hosts = {}
+    for _, host, m in measured:
+        hosts.setdefault(host, []).append(base(m) or m[2] > 0.1 * m[0] or m[3] > 0.3 * m[4])
+    mean = sum(map(sum, hosts.values())) / len(measured)
+    rates = [sum(found) / len(found) for found in hosts.values()]
+    noise = mean * (1 - mean) * sum(1 / len(found) for found in hosts.values()) / len(hosts)
+    between = max(np.var(rates) - noise, mean * (1 - mean) * 1e-4)
+    strength = max(mean * (1 - mean) / between - 1, 1)
+    shrunk = {host: (sum(found) + mean * strength) / (len(found) + strength) for host, found in hosts.items()}
+    alone = {i: not base(m) and m[2] <= 0.5 * m[0] for i, _, m in measured}
+    kept = {i: alone[i] and shrunk[h] <= 0.9 and (m[2] <= 0.1 * m[0] or shrunk[h] <= mean) for i, h, m in measured}
+    return kept, alone
+
+
+def test_hosts_decide_on_doubtful_documents(spark, small):
+    docs = read_table(spark, small, "documents")
+    kept, alone = plain_verdicts([(r.doc_id, r.text, r.source) for r in docs.collect()])
+    assert {r.doc_id: r.kept for r in quality_rules.judge_documents(docs).collect()} == kept
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == {i for i in kept if kept[i]}
+    changed = {i for i in kept if kept[i] != alone[i]}
+    assert changed and not changed & {r.doc_id for r in read_table(spark, small, "labels").where("quality = 1").collect()}
+
+
 def test_small_hosts_are_shrunk(spark):
     flags = spark.createDataFrame([(f"h{i % 20}", i % 7 == 0) for i in range(2000)] + [("one", True)], "host string, failed boolean")
     rates = {r.host: r.rate for r in quality_rules.host_rates(flags).collect()}
