@@ -45,20 +45,6 @@ def match_rate(col: Column | str, value) -> Column:
     return F.try_divide(F.count_if(c == F.lit(value)).cast("double"), F.count(c).cast("double"))
 
 
-def exceed_rate(col: Column | str, threshold) -> Column:
-    """Share of non-null values strictly above ``threshold``; 0 for no values."""
-    c = _c(col)
-    return F.coalesce(
-        F.try_divide(F.count_if(c > F.lit(threshold)).cast("double"), F.count(c).cast("double")),
-        F.lit(0.0),
-    )
-
-
-def any_above(col: Column | str, threshold: Column) -> Column:
-    """True when some value is strictly above ``threshold``, else false."""
-    return F.coalesce(F.bool_or(_c(col) > threshold), F.lit(False))
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as DOUBLE, null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

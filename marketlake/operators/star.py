@@ -34,34 +34,6 @@ def dimension(clean: DataFrame, name: str) -> DataFrame:
     return clean.select(*DIM_COLUMNS[name])
 
 
-def dim_customers(customers_clean: DataFrame) -> DataFrame:
-    return dimension(customers_clean, "dim_customers")
-
-
-def dim_products(products_clean: DataFrame) -> DataFrame:
-    return dimension(products_clean, "dim_products")
-
-
-def dim_sellers(sellers_clean: DataFrame) -> DataFrame:
-    return dimension(sellers_clean, "dim_sellers")
-
-
-def dim_geolocation(geolocation_clean: DataFrame) -> DataFrame:
-    return dimension(geolocation_clean, "dim_geolocation")
-
-
-def dim_orders(orders_clean: DataFrame) -> DataFrame:
-    return dimension(orders_clean, "dim_orders")
-
-
-def dim_payments(payments_clean: DataFrame) -> DataFrame:
-    return dimension(payments_clean, "dim_payments")
-
-
-def dim_reviews(reviews_clean: DataFrame) -> DataFrame:
-    return dimension(reviews_clean, "dim_reviews")
-
-
 def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left outer equi-join on one key; left columns first, then the right
     side's non-key columns in its order.  Each left row appears once per

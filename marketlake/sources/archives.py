@@ -8,8 +8,8 @@ inside ``mapInPandas``.  Members go out one Arrow batch per member, so a task
 holds one archive and one member at a time, never a whole listing.
 
 Landing writes each chosen member byte for byte to
-``<root>/<archive_id>/<file_name>`` from the task that read it, through
-``pyarrow.fs`` (local disks, HDFS and object stores alike).  Writing a file
+``<root>/<archive_id>/<file_name>`` from the task that read it, piece by piece
+through ``pyarrow.fs`` (local disks, HDFS and object stores alike).  Writing a file
 replaces it whole, and an archive always lands the same set of files, so a
 task retry or a rerun after a stop leaves exactly the same folder.  Files are
 never deleted: when an archive is replaced by one with fewer members, the
@@ -22,6 +22,7 @@ import io
 import math
 import posixpath
 import re
+import shutil
 import zipfile
 from collections.abc import Iterator
 
@@ -32,28 +33,26 @@ from pyspark.sql import functions as F
 from marketlake.sources.tables import qualified
 
 BYTES_PER_TASK = 64 * 2**20
+COPIED_BYTES = 2**20
 
 MEMBER_SCHEMA = "archive_id bigint, ordinal int, member_name string, file_name string, size bigint, content binary"
 MANIFEST_SCHEMA = "archive_id bigint, file_name string, ordinal int, size bigint"
 
 
-def _members(archive_id: int, content: bytes, suffix: str):
-    """(ordinal, stored name, base name, bytes) of the kept members of one
-    archive.  A damaged archive raises, failing the task and the job."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for ordinal, info in enumerate(archive.infolist()):
-            if info.is_dir() or not info.filename.endswith(suffix):
-                continue
-            yield ordinal, info.filename, posixpath.basename(info.filename), archive.read(info)
+def _kept(archive: zipfile.ZipFile, suffix: str) -> Iterator[tuple[int, zipfile.ZipInfo]]:
+    """(ordinal, entry) of the kept members of one archive."""
+    for ordinal, info in enumerate(archive.infolist()):
+        if not info.is_dir() and info.filename.endswith(suffix):
+            yield ordinal, info
 
 
-def _spread(listing: DataFrame) -> DataFrame:
-    """The archives dealt over tasks of about ``BYTES_PER_TASK`` each.  The
-    number of tasks follows the archives' total size, not the cluster's cores
-    of the moment."""
-    total, archives = listing.agg(F.sum("length"), F.count(F.lit(1))).first()
+def dealt(rows: DataFrame, size: str) -> DataFrame:
+    """``rows`` (archive_id and the number of bytes ``size``) dealt over tasks of
+    about ``BYTES_PER_TASK`` each.  The number of tasks follows the total size,
+    not the cluster's cores of the moment."""
+    total, archives = rows.agg(F.sum(size), F.count(F.lit(1))).first()
     tasks = max(1, min(archives, math.ceil((total or 0) / BYTES_PER_TASK)))
-    return listing.select("archive_id", "content").repartition(tasks, "archive_id")
+    return rows.repartition(tasks, "archive_id")
 
 
 def extract_members(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
@@ -63,28 +62,24 @@ def extract_members(listing: DataFrame, suffix: str = ".csv") -> DataFrame:
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"], batch["content"]):
-                for ordinal, name, base, data in _members(int(archive_id), bytes(content), suffix):
-                    yield pd.DataFrame(
-                        {
-                            "archive_id": [int(archive_id)],
-                            "ordinal": [ordinal],
-                            "member_name": [name],
-                            "file_name": [base],
-                            "size": [len(data)],
-                            "content": [data],
-                        }
-                    )
-
-    return _spread(listing).mapInPandas(expand, MEMBER_SCHEMA)
-
-
-def winning_members(members: DataFrame) -> DataFrame:
-    """Per archive and base name, the member with the highest ordinal."""
-    best = members.groupBy("archive_id", "file_name").agg(F.max("ordinal").alias("ordinal"))
-    return members.join(best, ["archive_id", "file_name", "ordinal"], "left_semi")
-
-
-def _filesystem(uri: str):
+                # A damaged archive raises, failing the task and the job.
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for ordinal, info in _kept(archive, suffix):
+                        yield pd.DataFrame(
+                            {
+                                "archive_id": [int(archive_id)],
+                                "ordinal": [ordinal],
+                                "member_name": [info.filename],
+                                "file_name": [posixpath.basename(info.filename)],
+                                "size": [info.file_size],
+                                "content": [archive.read(info)],
+                            }
+                        )
+
+    return dealt(listing, "length").select("archive_id", "content").mapInPandas(expand, MEMBER_SCHEMA)
+
+
+def filesystem_of(uri: str):
     """(file system, path) for a worker.  Hadoop's names for S3 are mapped to the
     one that pyarrow knows."""
     from pyarrow import fs
@@ -102,19 +97,19 @@ def land_members(listing: DataFrame, root: str, suffix: str = ".csv") -> DataFra
     uri = qualified(listing.sparkSession, root)
 
     def land(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(uri)
+        filesystem, base = filesystem_of(uri)
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"], batch["content"]):
-                chosen: dict[str, tuple[int, bytes]] = {}
-                for ordinal, _, name, data in _members(int(archive_id), bytes(content), suffix):
-                    chosen[name] = (ordinal, data)
-                folder = f"{base.rstrip('/')}/{int(archive_id)}"
-                filesystem.create_dir(folder, recursive=True)
                 rows = []
-                for name, (ordinal, data) in sorted(chosen.items()):
-                    with filesystem.open_output_stream(f"{folder}/{name}") as out:
-                        out.write(data)
-                    rows.append((int(archive_id), name, ordinal, len(data)))
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    # Of members with one base name, the last wins.
+                    chosen = {posixpath.basename(info.filename): (ordinal, info) for ordinal, info in _kept(archive, suffix)}
+                    folder = f"{base.rstrip('/')}/{int(archive_id)}"
+                    filesystem.create_dir(folder, recursive=True)
+                    for name, (ordinal, info) in sorted(chosen.items()):
+                        with archive.open(info) as member, filesystem.open_output_stream(f"{folder}/{name}") as out:
+                            shutil.copyfileobj(member, out, COPIED_BYTES)
+                        rows.append((int(archive_id), name, ordinal, info.file_size))
                 yield pd.DataFrame(rows, columns=["archive_id", "file_name", "ordinal", "size"])
 
-    return _spread(listing).mapInPandas(land, MANIFEST_SCHEMA)
+    return dealt(listing, "length").select("archive_id", "content").mapInPandas(land, MANIFEST_SCHEMA)

@@ -1,9 +1,10 @@
 """Typed reading of landed CSV exports, with validation and rejects.
 
 Files sit at ``<root>/<archive_id>/<file_name>``.  A quoted line break makes a
-CSV file unsplittable, so a file is the unit of work: it is read whole and
-parsed once, by Python's ``csv`` (doubled quotes, commas and line breaks in
-quoted fields, LF or CRLF record ends).  Fields are matched to the declared
+CSV file unsplittable, so a file is the unit of work: one task reads it as a
+stream and parses it once, by Python's ``csv`` (doubled quotes, commas and line
+breaks in quoted fields, LF or CRLF record ends).  Memory does not grow with
+the file.  Fields are matched to the declared
 columns by the names in the file's own header, outer white space removed; a
 file without one of the columns fails the job.  Then, in the JVM:
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import CSV_SCHEMAS
+from marketlake.sources.archives import dealt, filesystem_of
+from marketlake.sources.tables import qualified
 
 # Field texts read as missing values (compared exactly).
 MISSING_TOKENS = (
@@ -34,7 +38,9 @@ MISSING_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+#: Parsed records are handed on whenever there are so many, or so much text.
 RECORDS_PER_BATCH = 10_000
+CHARACTERS_PER_BATCH = 8_000_000
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -56,14 +62,14 @@ def typed_field(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(~_missing(c), c), F.lit(True)
 
 
-def parse_file(content: bytes, names: list[str]) -> Iterator[tuple[int, str, bool, list[str | None]]]:
+def parse_file(file: BinaryIO, names: list[str]) -> Iterator[tuple[int, str, bool, list[str | None]]]:
     """(record number, text, whole, fields in the order of ``names``) of every
     record of a CSV file.  Record 0 is the header; blank lines are no records;
     whole is false when the field count differs from the header's."""
     taken: list[str] = []
 
     def lines() -> Iterator[str]:
-        for line in io.StringIO(content.decode("utf-8-sig"), newline=""):
+        for line in io.TextIOWrapper(file, encoding="utf-8-sig", newline=""):
             taken.append(line)
             yield line
 
@@ -88,7 +94,7 @@ def parse_file(content: bytes, names: list[str]) -> Iterator[tuple[int, str, boo
 
 def read_records(spark: SparkSession, root: str, file_name: str, table: str, landed: DataFrame) -> DataFrame:
     """Every record of the ``file_name`` that each archive in the manifest
-    ``landed`` (archive_id, file_name) has below ``root``.  Other files there,
+    ``landed`` (archive_id, file_name, size) has below ``root``.  Other files there,
     such as those of an earlier landing, are left out.
 
     Columns: archive_id, file_name, record (0 is the header), raw (the record's
@@ -96,24 +102,24 @@ def read_records(spark: SparkSession, root: str, file_name: str, table: str, lan
     schema = CSV_SCHEMAS[table]
     names = [f.name for f in schema.fields]
 
+    uri = qualified(spark, root)
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["archive_id", "record", "raw", "whole", "fields"]
+        filesystem, base = filesystem_of(uri)
         for batch in batches:
-            for archive_id, content in zip(batch["archive_id"], batch["content"]):
-                rows = []
-                for record in parse_file(bytes(content), names):
-                    rows.append((archive_id, *record))
-                    if len(rows) == RECORDS_PER_BATCH:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
+            for archive_id in batch["archive_id"]:
+                rows, size = [], 0
+                with filesystem.open_input_stream(f"{base.rstrip('/')}/{archive_id}/{file_name}") as file:
+                    for record in parse_file(file, names):
+                        rows.append((archive_id, *record))
+                        size += len(record[1])
+                        if len(rows) == RECORDS_PER_BATCH or size > CHARACTERS_PER_BATCH:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, size = [], 0
                 yield pd.DataFrame(rows, columns=columns)
 
-    files = (
-        spark.read.format("binaryFile")
-        .load(f"{root.rstrip('/')}/*/{file_name}")
-        .select(F.regexp_extract("path", r"/(\d+)/[^/]*$", 1).cast("long").alias("archive_id"), "content")
-        .join(landed.where(F.col("file_name") == file_name).select("archive_id").distinct(), "archive_id", "left_semi")
-    )
+    files = dealt(landed.where(F.col("file_name") == file_name).groupBy("archive_id").agg(F.max("size").alias("size")), "size")
     records = files.mapInPandas(parse, "archive_id long, record long, raw string, whole boolean, fields array<string>")
     typed = [typed_field(F.get("fields", F.lit(i)), f.dataType) for i, f in enumerate(schema.fields)]
     ok = F.col("whole")

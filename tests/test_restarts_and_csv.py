@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -109,7 +111,36 @@ def test_csv_fields_by_name_and_rejects_as_written(spark, scratch):
 
 def test_header_without_a_column_fails():
     with pytest.raises(ValueError, match="lacks b"):
-        list(landed_csv.parse_file(b"a,c\n1,2\n", ["a", "b"]))
+        list(landed_csv.parse_file(io.BytesIO(b"a,c\n1,2\n"), ["a", "b"]))
+
+
+def test_memory_does_not_grow_with_the_file():
+    class Endless(io.RawIOBase):
+        """A made-up file that exists only as it is read."""
+
+        parts = itertools.chain([b"a,b\r\n"], itertools.repeat(b'%d,"two\nlines"\r\n' % 10**60 * 100, 4000), itertools.repeat(b""))
+
+        def readable(self):
+            return True
+
+        def readinto(self, buffer):
+            part = next(self.parts)
+            buffer[: len(part)] = part
+            return len(part)
+
+    tracemalloc.start()
+    number = sum(1 for record in landed_csv.parse_file(Endless(), ["b", "a"]) if record[3] == ["two\nlines", str(10**60)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert number == 400_000 and peak < 5_000_000
+
+
+def test_large_texts_are_handed_on_early(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landed_csv, "CHARACTERS_PER_BATCH", 10)
+    landing.land(listing(spark, archive({"customers.csv": CUSTOMERS})), f"{scratch}/raw", f"{scratch}/out")
+    landed = tables.read_table(spark, f"{scratch}/out", "landed_files")
+    records = landed_csv.read_records(spark, f"{scratch}/raw", "customers.csv", "customers", landed)
+    assert sorted(r.record for r in records.collect()) == [0, 1, 2, 3, 4, 5]
 
 
 def test_files_of_an_earlier_landing_do_not_count(spark, scratch):
@@ -126,7 +157,7 @@ def test_object_store_names(monkeypatch):
 
     seen = []
     monkeypatch.setattr(fs, "FileSystem", type("Stub", (), {"from_uri": staticmethod(seen.append)}))
-    archives._filesystem("s3a://bucket/raw")
+    archives.filesystem_of("s3a://bucket/raw")
     assert seen == ["s3://bucket/raw"]
 
 
