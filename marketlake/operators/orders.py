@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import measures as M
 from marketlake.functions.text import trimmed
-from marketlake.functions.timestamps import elapsed_days, parse_timestamp
+from marketlake.functions.timestamps import SECONDS_PER_DAY, elapsed_days, elapsed_seconds, parse_timestamp
 
 # Progress rank of an order status (trimmed, cleaned text); any other text ranks 0.
 STATUS_RANK = {
@@ -117,16 +117,55 @@ def current_order_row(merged: DataFrame) -> DataFrame:
     )
 
 
-def current_order_times(clean_orders: DataFrame) -> DataFrame:
-    """Per order: its account and the times of its current row, the hand-over to
-    the carrier included."""
-    return merge_order_versions(clean_orders).select(
+def order_times(merged: DataFrame) -> DataFrame:
+    """Per order of merged state: account, status and the times of its current
+    row, the hand-over to the carrier included."""
+    return merged.select(
         "order_id",
         "best.customer_id",
+        trimmed(F.col("best.order_status")).alias("order_status"),
         *[parse_timestamp(F.col("best")[source]).alias(name) for name, source in ORDER_TIME_COLUMNS.items()],
     )
 
 
+def current_order_times(clean_orders: DataFrame) -> DataFrame:
+    """Per order: its account and the times of its current row."""
+    return order_times(merge_order_versions(clean_orders)).drop("order_status")
+
+
+def stuck_orders(merged: DataFrame, limit_days: float = 5) -> DataFrame:
+    """Open orders that have been in one stage for more than ``limit_days`` at the
+    time of the newest purchase.  ``merged`` is merged order state."""
+    times = order_times(merged)
+    now = F.lit(times.agg(F.max("purchased_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    carried, approved = F.col("carrier_at").isNotNull(), F.col("approved_at").isNotNull()
+    return (
+        times.where(~F.coalesce(F.col("order_status").isin("delivered", "canceled", "unavailable"), F.lit(False)))
+        .select(
+            "order_id",
+            F.when(carried, "transport").when(approved, "dispatch").otherwise("approval").alias("stage"),
+            F.coalesce("carrier_at", "approved_at", "purchased_at").alias("since"),
+        )
+        .withColumn("waiting_days", elapsed_seconds(F.col("since"), now) / SECONDS_PER_DAY)
+        .where(F.col("waiting_days") > limit_days)
+    )
+
+
+def unreviewed_deliveries(current: DataFrame, reviews: DataFrame, limit_days: int = 14) -> DataFrame:
+    """Deliveries of at least ``limit_days`` ago that got no review by then.
+    ``reviews`` has order_id and the times of its first and last review."""
+    now = F.lit(reviews.agg(F.max("last_review").cast("string")).first()[0]).cast("timestamp_ntz")
+    limit = limit_days * SECONDS_PER_DAY
+    delivered = F.col("delivered_at")
+    reviewed_late = elapsed_seconds(delivered, F.col("first_review")) > limit
+    return (
+        current.where((F.col("order_status") == "delivered") & (elapsed_seconds(delivered, now) >= limit))
+        .join(reviews, "order_id", "left")
+        .where(F.coalesce(reviewed_late, F.lit(True)))
+        .select("order_id", "delivered_at", F.col("first_review").alias("reviewed_at"))
+    )
+
+
 def latest_order_status(clean_orders: DataFrame) -> DataFrame:
     """One current row per order from distinct cleaned header rows."""
     return current_order_row(merge_order_versions(clean_orders))

@@ -30,6 +30,18 @@ def streaming_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.order_upsert(spark, table_path(root, "order_headers"), folder)
 
 
+def stuck_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Which orders wait too long for approval, dispatch or delivery."""
+    folder = job_folder(spark, "stuck_orders_stream", table_path(root, "order_headers"))
+    return jobs.stuck_orders(spark, table_path(root, "order_headers"), folder)
+
+
+def unreviewed_deliveries_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Which buyers to remind of a review."""
+    sources = table_path(root, "order_headers"), table_path(root, "order_reviews")
+    return jobs.unreviewed_deliveries(spark, *sources, job_folder(spark, "unreviewed_deliveries_stream", *sources))
+
+
 def streaming_watermarked_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Hourly item revenue by purchase hour, with a one-day lateness limit;
     the items' purchase times come from the stored current-orders table."""

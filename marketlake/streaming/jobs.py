@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.measures import MONEY
 from marketlake.functions.text import trimmed
-from marketlake.functions.timestamps import elapsed_seconds, parse_iso
+from marketlake.functions.timestamps import elapsed_seconds, parse_iso, parse_timestamp
 from marketlake.operators import cleaning, orders
 from marketlake.sources.tables import is_file
 from marketlake.streaming import batch_tables as bt
@@ -198,11 +198,53 @@ def order_upsert(spark: SparkSession, source: str, folder: str, max_files_per_tr
     return current_orders_table(spark, folder)
 
 
-def current_orders_table(spark: SparkSession, folder: str) -> DataFrame:
+def _order_states(spark: SparkSession, folder: str) -> DataFrame:
     state = bt.parts(spark, f"{folder}/state")
     if state is None:
         raise ValueError(f"no current-orders table under {folder}")
-    return orders.current_order_row(orders.fold_order_states(state))
+    return orders.fold_order_states(state)
+
+
+def current_orders_table(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.current_order_row(_order_states(spark, folder))
+
+
+# ------------------------------------------------------------- reminders
+
+
+def stuck_orders(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders that have waited too long in one stage, after every available row.
+
+    The list is made from the current-orders table and the newest purchase time.
+    So an order appears once its time is up, though no row of its own arrives,
+    and goes when it moves on."""
+    order_upsert(spark, source, folder, max_files_per_trigger)
+    return orders.stuck_orders(_order_states(spark, folder))
+
+
+def _fold_reviews(folder: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        created = parse_timestamp("review_creation_date")
+        part = batch.groupBy("order_id").agg(F.min(created).alias("first_review"), F.max(created).alias("last_review"))
+        bt.write_part(part, f"{folder}/reviews", batch_id)
+
+    return handle
+
+
+def unreviewed_deliveries(
+    spark: SparkSession, orders_source: str, reviews_source: str, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Deliveries without a review in time, after every available row of both
+    streams.  Each stream keeps its own progress and table, so neither waits for the
+    other, and a late review withdraws its delivery whenever it comes."""
+    current = order_upsert(spark, orders_source, f"{folder}/orders", max_files_per_trigger)
+    reviews = cleaning.clean_rows(read_stream(spark, reviews_source, max_files_per_trigger))
+    _run(reviews, f"{folder}/reviewed", _fold_reviews(f"{folder}/reviewed"))
+    parts = bt.parts(spark, f"{folder}/reviewed/reviews")
+    if parts is None:
+        parts = spark.createDataFrame([], "order_id string, first_review timestamp_ntz, last_review timestamp_ntz")
+    first = parts.groupBy("order_id").agg(F.min("first_review").alias("first_review"), F.max("last_review").alias("last_review"))
+    return orders.unreviewed_deliveries(current, first)
 
 
 # ---------------------------------------------------- windowed revenue
