@@ -88,12 +88,13 @@ def mark_members(
 
 
 def attach(df: DataFrame, key: str, sizes: DataFrame, values: DataFrame, share: int = 1000) -> DataFrame:
-    """``df`` left-joined with ``values``, which has each ``key`` once.
+    """``df`` left-joined with ``values``, which has a ``key`` once at most.
 
     ``sizes`` has each key of ``df`` once, with its number of rows as ``count``.
     Keys that hold at least one row in ``share`` are at most ``share`` many, so
     their values are broadcast; the others are too small to crowd a task."""
     total = sizes.agg(F.sum("count")).first()[0] or 0
     crowded = materialise(sizes.where(F.col("count") * share >= total).select(key))
-    near = df.join(F.broadcast(values.join(F.broadcast(crowded), key, "left_semi")), key)
+    known = values.join(F.broadcast(crowded), key, "left_semi")
+    near = df.join(F.broadcast(crowded.join(known, key, "left")), key)
     return df.join(F.broadcast(crowded), key, "left_anti").join(values, key, "left").unionByName(near)

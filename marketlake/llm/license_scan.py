@@ -23,12 +23,13 @@ in one directory, the one with the highest cosine counts, then the first path.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import materialise
+from marketlake.llm.common import attach, materialise
 
 MIN_COSINE = 0.6
 NOTICE_LINE = r"(?i)licen[cs]e|copyright|spdx|warrant(y|ies)|redistribut|permission is hereby|public domain|CC BY"
@@ -75,9 +76,14 @@ GNU_LICENSES = (
 
 
 def license_texts() -> list[tuple[str, str]]:
-    """The full licence texts beside this module, by SPDX identifier."""
+    """The full licence texts beside this module, by SPDX identifier.
+
+    The GNU Affero licence differs from the GPL mostly by its name.  The GPL's text
+    with that name stands in for it, so its licence files don't pass for the GPL."""
     files = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
-    return [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    affero = re.sub(r"(?i)\bGNU General Public License", "GNU Affero General Public License", texts["GPL-3.0"])
+    return [*texts.items(), ("AGPL-3.0", affero)]
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -158,9 +164,11 @@ def match_notices(files: DataFrame, templates: DataFrame, min_cosine: float = MI
         .agg(F.min(F.struct((-F.col("cosine")).alias("less"), "license")).alias("best"))
         .where(-F.col("best.less") >= min_cosine)
     )
+    # One notice can stand in a large part of all files.
+    placed = notices.select("path", "breadth", "notice")
     return (
-        notices.select("path", "breadth", "notice")
-        .join(best, "notice")
+        attach(placed, "notice", materialise(placed.groupBy("notice").count()), best)
+        .where("best is not null")
         .groupBy("path")
         .agg(F.min(F.struct("breadth", "best")).alias("first"))
         .select("path", "first.best.license", (-F.col("first.best.less")).alias("cosine"))
@@ -184,9 +192,11 @@ def _nearest_license(directories: DataFrame, licensed: DataFrame) -> DataFrame:
             F.when(depth == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, depth), "/"), F.lit("/"))).alias("above"),
         ),
     )
+    # The top directory is above all others.
+    every = directories.select("directory", F.inline(above))
     return (
-        directories.select("directory", F.inline(above))
-        .join(licensed.withColumnRenamed("directory", "above"), "above")
+        attach(every, "above", materialise(every.groupBy("above").count()), licensed.withColumnRenamed("directory", "above"))
+        .where("license is not null")
         .groupBy("directory")
         .agg(F.max(F.struct("depth", "license", "license_path")).alias("nearest"))
         .select("directory", "nearest.license", "nearest.license_path")
@@ -209,10 +219,11 @@ def scan_licenses(
         .select("directory", "first.license", F.col("first.path").alias("license_path"))
     )
     paths = files.select("path", directory(F.col("path")).alias("directory"))
-    inherited = _nearest_license(paths.select("directory").where("directory is not null").distinct(), licensed)
+    directories = materialise(paths.where("directory is not null").groupBy("directory").count())
+    inherited = _nearest_license(directories, licensed)
+    found = paths.join(own.select("path", F.col("license").alias("own"), "cosine"), "path", "left")
     return (
-        paths.join(own.select("path", F.col("license").alias("own"), "cosine"), "path", "left")
-        .join(inherited, "directory", "left")
+        attach(found, "directory", directories, inherited)
         .select(
             "path", F.coalesce("own", "license").alias("license"),
             F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("license_path")).alias("license_path"), "cosine",

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import quality_classifier, quality_rules
-from marketlake.llm.common import mark_members
+from marketlake.llm.common import attach, mark_members
 from marketlake.llm.queries import document_quality_scores
 from marketlake.sources.tables import read_table
 
@@ -98,6 +98,13 @@ def test_many_keys_are_joined_like_few(spark):
     assert few.where("hit").count() == 61
 
 
+def test_crowded_keys_keep_their_rows(spark):
+    df = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2), (None, 3)] + [("d", i) for i in range(50)], "k string, n int")
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    got = attach(df, "k", df.groupBy("k").count(), values, share=10)
+    assert Counter(got.groupBy("k", "v").count().collect()) == Counter([("a", 1.0, 50), ("b", 2.0, 1), ("c", None, 1), (None, None, 1), ("d", None, 50)])
+
+
 def test_ngrams_do_not_depend_on_the_batch():
     texts = [b"a b a b", b"", b"\xc3\xa9t\xc3\xa9 !! a", b"same same same"]
     owner, grams = quality_classifier.hashed_ngrams(texts, 18)
