@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -43,8 +44,12 @@ GROUP_PIECES = 200_000
 #: Rounds go on while they save at least this share of the open sequences.
 LEAST_SAVING = 0.001
 
-#: A task that returns token ids packs its pieces whenever it holds this many ids.
-HELD_IDS = 16_000_000
+#: Most token ids that a task holds at once, where they are returned: about so many
+#: are packed together, and as many in a group of the rounds after.
+HELD_IDS = 4_000_000
+#: Pieces with their ids are handed on in batches of so many.
+BATCH_PIECES = 1_000
+TEXTS_AT_ONCE = 500
 
 #: How byte-level BPE splits a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -166,13 +171,14 @@ def _tokenised_bins(docs: DataFrame, definition: str, capacity: int, with_ids: b
         next_id = TaskContext.get().partitionId() << 32
         held, ids = [], 0
         for batch in batches:
-            held.append(_pieces(batch, encoding, capacity, with_ids))
-            ids += sum(held[-1]["length"].to_pylist())
-            if with_ids and ids > HELD_IDS:
-                yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches()
-                next_id, held, ids = next_id + ids, [], 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                held.append(_pieces(batch.slice(at, TEXTS_AT_ONCE), encoding, capacity, with_ids))
+                ids += pc.sum(held[-1]["length"]).as_py()
+                if with_ids and ids > HELD_IDS:
+                    yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches(BATCH_PIECES)
+                    next_id, held, ids = next_id + ids, [], 0
         if held:
-            yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches()
+            yield from _placed(pa.concat_tables(held), capacity, next_id).to_batches(BATCH_PIECES if with_ids else None)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ids = ", ids binary" if with_ids else ""
@@ -216,6 +222,8 @@ def pack_documents(
     With ``with_ids`` the column ``ids`` holds those integers as binary: a
     sequence is the ids of its pieces, joined in the order of their offsets."""
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    if with_ids:
+        group_pieces = min(group_pieces, max(2, 2 * HELD_IDS // capacity))
     packed = materialise(_tokenised_bins(texts, definition, capacity, with_ids))
     done, turn = [], 0
     while True:
