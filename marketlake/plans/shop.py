@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import baskets, cube, erasure, residence, visits
+from marketlake.operators import baskets, cube, erasure, recommendations, residence, visits
 from marketlake.plans import inputs as I
 from marketlake.sources import buyer_history, daily_buyers
 from marketlake.sources.tables import job_folder, table_path, write_table
@@ -57,6 +57,11 @@ def frequent_baskets(spark: SparkSession, root: str) -> DataFrame:
     return baskets.frequent_baskets(I.items(spark, root))
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """What to offer each person: ten products they have not looked at yet."""
+    return recommendations.recommend(I.raw(spark, root, "site_events"))
+
+
 def stored_daily_sketches(spark: SparkSession, root: str) -> DataFrame:
     """How many people bought in any range of months: the export is merged into
     the stored daily summaries, which alone answer."""
