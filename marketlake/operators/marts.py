@@ -16,6 +16,7 @@ from marketlake.functions.timestamps import SECONDS_PER_DAY, elapsed_seconds, pa
 from marketlake.operators.cleaning import UNKNOWN
 from marketlake.operators.quality import WORD_SEPARATOR
 from marketlake.operators.sales import person_orders
+from marketlake.operators.similarity import dealt
 
 
 def order_states(current: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -219,8 +220,9 @@ def product_pair_affinity(items: DataFrame) -> DataFrame:
     baskets = items.select("order_id", "product_id").distinct()
     orders = baskets.agg(F.count_distinct("order_id")).scalar()
     single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    left, right = baskets.withColumnRenamed("product_id", "product_a"), baskets.withColumnRenamed("product_id", "product_b")
-    pairs = left.join(right, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+    left, right = dealt(baskets, "order_id")
+    left, right = left.withColumnRenamed("product_id", "product_a"), right.withColumnRenamed("product_id", "product_b")
+    pairs = left.join(right, ["order_id", "part"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("orders_together")
     )
     return (

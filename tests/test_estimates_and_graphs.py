@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import itertools
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -185,3 +186,28 @@ def test_near_duplicate_groups_against_all_pairs(spark, folder):
             wanted[key] = (*min(keys), len(keys), len(messages))
     assert got == wanted
     assert any(w[3] > 1 for w in wanted.values())
+
+
+def test_variants_of_one_template_are_linked_without_all_pairs(spark):
+    """Made-up reviews: a text with one word changed at random, or nine."""
+    rng = random.Random(3)
+    texts = []
+    for n in range(300):
+        words = [f"w{i}" for i in range(200)]
+        for place in rng.sample(range(200), rng.choice([1, 1, 1, 9])):
+            words[place] = f"v{rng.randrange(5)}"
+        texts.append((str(n), "o", " ".join(words)))
+    df = spark.createDataFrame(texts, "review_id string, order_id string, review_comment_message string")
+    _, sets, buckets = similarity._messages(df, 30, 4, 5)
+    links = [tuple(r)[:2] for r in similarity._near_links(sets, buckets, 0.8).collect()]
+    pairs = [tuple(r)[:2] for r in similarity._near_pairs(sets, buckets, 0.8).collect()]
+
+    def groups(edges):
+        label = {doc: doc for edge in edges for doc in edge}
+        for a, b in edges:
+            old, new = label[a], label[b]
+            label = {doc: new if known == old else known for doc, known in label.items()}
+        return {frozenset(d for d in label if label[d] == known) for known in set(label.values())}
+
+    assert groups(links) == groups(pairs) and set(links) <= set(pairs)
+    assert len(links) < len(pairs) / 4
