@@ -88,7 +88,7 @@ MARTS = {
 def write_marts(spark: SparkSession, root: str, marts_root: str) -> DataFrame:
     """Write every mart below ``marts_root``, replacing it whole; returns each
     one's rows and control total as written."""
-    totals = None
+    totals, root = None, I.CleanedOnce(root)
     for name, (query, column) in MARTS.items():
         write_table(query(spark, root), marts_root, name)
         total = F.coalesce(F.sum(F.col(column).cast(MONEY)).cast("double"), F.lit(0.0))

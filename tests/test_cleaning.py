@@ -7,6 +7,7 @@ import unicodedata
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from marketlake.functions import text
 from marketlake.operators import cleaning
@@ -45,6 +46,18 @@ def test_normalize_matches_python(spark):
     assert got == [_python_normalize(t) for t in TEXTS]
 
 
+def test_every_ascii_character(spark):
+    texts = [f"a{chr(i)}B" for i in range(128)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", text.normalize("t"), text.normalize_ascii("t")).collect()
+    assert [tuple(r) for r in rows] == [(t, _python_normalize(t), _python_normalize(t)) for t in texts]
+
+
+def test_ids_and_dates_are_normalised_without_regular_expressions(spark):
+    plan = spark.range(1).select(text.normalize(F.col("id").cast("string")))._jdf.queryExecution().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_clean_table_steps_in_order(spark):
     # Made-up rows: a sentinel, a NaN, nulls, a padded header and two rows
     # that become equal only after normalisation.
