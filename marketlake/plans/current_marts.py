@@ -29,9 +29,8 @@ MARTS = {
 TOLERANCE = 1e-9
 
 
-def make_marts(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The marts of raw order headers, items, reviews and products."""
-    clean = {name: cleaning.clean_table(rows) for name, rows in raw.items()}
+def make_marts(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts of cleaned order headers, items, reviews and products."""
     items, current = clean["order_items"], orders.latest_order_status(clean["order_headers"])
     return {
         "monthly_sales": sales.monthly_sales(current, items),
@@ -70,13 +69,15 @@ def apply_export(export: Mapping[str, DataFrame], folder: str, number: int) -> N
         return
     if number > done:
         raise ValueError(f"export {done} has to come before export {number}")
-    received = {}
+    clean = {}
     for name, rows in export.items():
         bt.write_part(rows, f"{folder}/received/{name}", number)
         columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        received[name] = bt.earlier(spark, f"{folder}/received/{name}", number + 1, columns)
+        received = bt.earlier(spark, f"{folder}/received/{name}", number + 1, columns)
+        # Stored, as each mart reads several of these tables.
+        clean[name] = bt.write_batch(cleaning.clean_table(received), f"{folder}/clean/{name}", number)
     changes = []
-    for name, mart in make_marts(received).items():
+    for name, mart in make_marts(clean).items():
         after = bt.write_batch(mart, f"{folder}/marts/{name}", number)
         before = stored_mart(spark, folder, name, number - 1) if number else after.where("false")
         changes.append(count_changes(before, after, MARTS[name]).select(F.lit(name).alias("table_name"), "*"))

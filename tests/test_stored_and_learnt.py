@@ -244,5 +244,9 @@ def test_marts_stay_equal_to_their_queries(spark, data_dir, scratch):
     for name, keys in current_marts.MARTS.items():
         want = {tuple(r[k] for k in keys): tuple(r) for r in getattr(analytics, name)(spark, root).collect()}
         assert {k: tuple(v.values()) for k, v in before[name].items()} == {k: pytest.approx(v) for k, v in want.items()}
+    # The marts share one stored copy of each cleaned table.
+    for name in tables:
+        stored = spark.read.parquet(f"{folder}/clean/{name}/batch=2")
+        assert stored.exceptAll(I.clean(spark, root, name)).isEmpty() and stored.count() == I.clean(spark, root, name).count()
     with pytest.raises(ValueError):
         current_marts.apply_export(export([0]), folder, 4)
