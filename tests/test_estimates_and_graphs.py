@@ -10,6 +10,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.operators import graph, similarity, sketches
 from marketlake.plans import analytics
@@ -146,6 +147,17 @@ def test_near_duplicates_against_all_pairs(spark, folder):
     assert sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
+def test_signatures_are_minima_over_the_set(spark):
+    sets = [["a b c", "b c d"], [], None, ["é ü"], ["a b c"]]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], "i int, sh array<string>").coalesce(1)
+    signed = df.select("i", similarity.minhash(F.col("sh"), 7).alias("sig"))
+    assert "aggregate(" not in signed._jdf.queryExecution().toString()
+    hashes = {r[0]: r[1] for r in df.select("i", F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(2**31 - 1)))).collect()}
+    for i, got in signed.collect():
+        want = [min([(a * x + b) % (2**31 - 1) for x in hashes[i]], default=2**31 - 1) for a, b in similarity._coefficients(7)] if sets[i] is not None else None
+        assert got == want
+
+
 def test_a_message_repeated_thousands_of_times(spark):
     """Made-up reviews: one message 2,000 times, and one near copy of it."""
     words = [f"palavra{i}" for i in range(40)]
