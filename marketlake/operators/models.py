@@ -10,6 +10,8 @@ cut-off would be.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,6 +23,8 @@ from marketlake.functions.timestamps import SECONDS_PER_DAY, elapsed_seconds
 from marketlake.sources.tables import shared_folder
 
 CUTOFF = "2023-07-01 00:00:00"
+#: Training rows for each task.  Fitting keeps about 1.4 KB of each in memory.
+TRAINING_ROWS = 100_000
 CATEGORICAL = ("buyer_state", "seller_state", "category")
 PURCHASE_NUMERIC = (
     "lead_days",
@@ -116,6 +120,12 @@ def _prepare(df: DataFrame, numeric, categorical) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, rows_per_task: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` over as many tasks as their number needs, at least those they have."""
+    needed = math.ceil(rows.count() / rows_per_task)
+    return rows.repartition(needed) if needed > rows.rdd.getNumPartitions() else rows
+
+
 def fit_and_score(
     rows: DataFrame, label: str, numeric, categorical, cutoff: str = CUTOFF
 ) -> DataFrame:
@@ -128,7 +138,7 @@ def fit_and_score(
     prepared = prepared.checkpoint(eager=True)
     before = F.col("purchased_at") < F.lit(cutoff).cast("timestamp_ntz")
     train, test = prepared.where(before), prepared.where(~before)
-    model = _classifier([f"_{c}" for c in numeric], [f"_{c}" for c in categorical], "_y").fit(train)
+    model = _classifier([f"_{c}" for c in numeric], [f"_{c}" for c in categorical], "_y").fit(spread(train))
     return model.transform(test).withColumn("_p", vector_to_array("probability")[1])
 
 
