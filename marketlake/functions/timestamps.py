@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-COMPACT_PATTERN = r"^(\d{4})(\d{2})(\d{2}) (\d{2})(\d{2})(\d{2})\z"
+COMPACT_PATTERN = r"^\d{8} \d{6}\z"
 SECONDS_PER_DAY = 86_400
 
 
@@ -30,8 +30,10 @@ def parse_iso(col: Column | str) -> Column:
 
 def parse_timestamp(col: Column | str) -> Column:
     """Parse the export form or the cleaned compact form; else null."""
-    iso = F.regexp_replace(_c(col), COMPACT_PATTERN, "$1-$2-$3 $4:$5:$6")
-    return parse_iso(iso)
+    c = _c(col)
+    date = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    time = F.concat_ws(":", F.substring(c, 10, 2), F.substring(c, 12, 2), F.substring(c, 14, 2))
+    return F.when(c.rlike(COMPACT_PATTERN), F.concat_ws(" ", date, time).try_cast("timestamp_ntz")).otherwise(parse_iso(c))
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
