@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 MAX_EXAMPLES = 20_000
-CHUNK_BYTES = 1_000_000
+#: Characters of text that are encoded and hashed at once; hashing takes some
+#: sixty bytes for each.
+CHUNK_SIZE = 250_000
+#: Texts whose n-grams a task holds before it hands them on.
+HASHED_TEXTS = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -49,15 +53,20 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Runs of texts (from, to) of about ``CHUNK_BYTES``; a longer text is a run
+def _encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def _chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Runs of texts (from, to) of about ``CHUNK_SIZE``; a longer text is a run
     of its own."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK_BYTES:
+        length = len(text or "")
+        if size and size + length > CHUNK_SIZE:
             yield start, i
             start, size = i, 0
-        size += len(text) + 1
+        size += length + 1
     if start < len(texts):
         yield start, len(texts)
 
@@ -95,10 +104,9 @@ class Model:
     hash_bits: int
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         scores = np.zeros(len(texts))
-        for start, stop in _chunks(encoded):
-            owner, grams = hashed_ngrams(encoded[start:stop], self.hash_bits)
+        for start, stop in _chunks(texts):
+            owner, grams = hashed_ngrams([_encoded(t) for t in texts[start:stop]], self.hash_bits)
             total = np.bincount(owner, self.weights[grams], stop - start)
             number = np.bincount(owner, minlength=stop - start)
             scores[start:stop] = total / np.sqrt(np.maximum(number, 1))
@@ -130,10 +138,12 @@ def train(examples: Iterator[tuple[np.ndarray, int]] | list, settings: Training
     prepared = []
     for grams, label in examples:
         at, times = np.unique(grams, return_counts=True)
-        values = times / np.sqrt(max(len(grams), 1))
-        prepared.append((np.append(at, size), np.append(values, 1.0), label))
+        # All examples are held at once, so in the smallest types that fit.
+        times = times.astype(np.min_scalar_type(times.max(initial=0)))
+        prepared.append((np.append(at, size).astype(np.int32), times, np.sqrt(max(len(grams), 1)), label))
     for _ in range(settings.passes):
-        for at, values, label in prepared:
+        for at, times, root, label in prepared:
+            values = np.append(times.astype(np.int64) / root, 1.0)
             w = weights(at)
             p = 1 / (1 + np.exp(-np.clip(w @ values, -35, 35)))
             g = (p - label) * values
@@ -163,8 +173,10 @@ def fit(
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams = [hashed_ngrams([(t or "").encode("utf-8", "surrogatepass")], hash_bits)[1].astype(np.int32) for t in batch["text"]]
-            yield pd.DataFrame({"place": batch["place"], "label": batch["label"], "grams": [g.tobytes() for g in grams]})
+            for first in range(0, len(batch), HASHED_TEXTS):
+                part = batch.iloc[first : first + HASHED_TEXTS]
+                grams = [hashed_ngrams([_encoded(t)], hash_bits)[1].astype(np.int32).tobytes() for t in part["text"]]
+                yield pd.DataFrame({"place": part["place"], "label": part["label"], "grams": pd.Series(grams, part.index)})
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = train(
